@@ -72,6 +72,6 @@ def is_train_split(key: Column | str, seed: int = SPLIT_SEED, fraction: float =
 
 
 def question_key(question: Column | str) -> Column:
-    """Lower-case, trim, collapse white space and drop trailing '?' marks."""
-    q = F.regexp_replace(F.trim(F.lower(_col(question))), r"\s+", " ")
-    return F.rtrim(F.regexp_replace(q, r"\?+$", ""))
+    """Lower-case, collapse white space runs to one space, trim, drop one final '?'."""
+    q = F.trim(F.regexp_replace(F.lower(_col(question)), r"\s+", " "))
+    return F.regexp_replace(q, r"\?$", "")
