@@ -46,3 +46,19 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     _same(again, jobs.subject_first_seen(spark.read.parquet(f"{flat}/extractions.parquet")))
     dedup = jobs.stream_extraction_dedup(spark, flat, str(tmp_path / "dd"))
     _same(dedup, spark.read.parquet(f"{flat}/extractions.parquet").select(*jobs.EXTRACTION_COLUMNS).distinct())
+
+
+SQL_CASES = [
+    ("stream_route_counts_hourly", jobs.stream_route_counts_hourly, jobs.STREAM_ROUTE_COUNTS_SQL),
+    ("stream_extraction_dedup", jobs.stream_extraction_dedup, jobs.STREAM_EXTRACTION_DEDUP_SQL),
+    ("stream_subject_first_seen", jobs.stream_subject_first_seen, jobs.STREAM_SUBJECT_FIRST_SEEN_SQL),
+    ("stream_group_activity_daily", jobs.stream_group_activity_daily, jobs.STREAM_GROUP_ACTIVITY_SQL),
+    ("stream_concept_edges_ingest", jobs.stream_concept_edges_ingest, jobs.STREAM_CONCEPT_EDGES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_sql(spark, sf_dir, name, job, sql):
+    from tests.oracle import assert_same
+
+    assert_same(job(spark, sf_dir), sf_dir, sql)

@@ -150,3 +150,37 @@ def stream_concept_edges_ingest(spark: SparkSession, data_dir: str, out_dir: str
             "checkpointLocation", f"{root}/checkpoint-{name}").outputMode("append")
         run_until_caught_up(writer)
     return spark.read.parquet(f"{root}/edges")
+
+
+# SQL stating the final tables, over the whole stored input.
+STREAM_ROUTE_COUNTS_SQL = r"""
+WITH w AS (SELECT asked_at, regexp_extract_all(upper(question), '\p{L}+') AS ws FROM questions WHERE question IS NOT NULL)
+SELECT date_trunc('hour', asked_at) AS window_start, CASE
+  WHEN list_contains(ws, 'WHO') OR list_contains(ws, 'PERSON') THEN 'PERSON'
+  WHEN list_contains(ws, 'WHERE') OR list_contains(ws, 'LOCATION') THEN 'LOCATION'
+  WHEN list_contains(ws, 'WHICH') OR list_contains(ws, 'ORGANIZATION') THEN 'ORGANIZATION'
+  WHEN list_contains(ws, 'SIGNIFICANT') OR list_contains(ws, 'TOP') THEN 'TOP_TERMS'
+  ELSE 'TRIPLES' END AS route, CAST(count(*) AS BIGINT) AS n
+FROM w GROUP BY 1, 2
+"""
+
+STREAM_EXTRACTION_DEDUP_SQL = (
+    "SELECT DISTINCT doc_id, sent_id, subject, predicate, object, confidence, extracted_at FROM extractions"
+)
+
+STREAM_SUBJECT_FIRST_SEEN_SQL = (
+    "SELECT subject, min(extracted_at) AS first_at, CAST(count(*) AS BIGINT) AS n FROM extractions GROUP BY subject"
+)
+
+STREAM_GROUP_ACTIVITY_SQL = r"""
+SELECT CAST(added_at AS DATE) AS day, lower(split_part(path, '/', -2)) AS label, CAST(count(*) AS BIGINT) AS messages,
+  CAST(sum(coalesce(len(list_filter(regexp_split_to_array(body, '[ \t\r\n]+'), lambda x: x <> '')), 0)) AS BIGINT) AS words
+FROM corpus GROUP BY 1, 2
+"""
+
+STREAM_CONCEPT_EDGES_SQL = """
+WITH v AS (SELECT resp_id, CAST(body AS JSON) -> 'edges' AS es FROM concept_responses WHERE body IS NOT NULL AND json_valid(body)),
+x AS (SELECT resp_id, i, es -> CAST(i AS INTEGER) AS e FROM v, LATERAL (SELECT unnest(range(CAST(coalesce(json_array_length(es), 0) AS BIGINT))) AS i))
+SELECT resp_id, CAST(i AS INTEGER) AS idx, e ->> 'start' AS start, e ->> 'rel' AS rel, e ->> 'end' AS "end",
+       CAST(e ->> 'weight' AS DOUBLE) AS weight FROM x
+"""
