@@ -232,3 +232,135 @@ def _kg_who_sql() -> str:
 
 
 KG_WHO_ANSWERS_SQL = _kg_who_sql()
+
+
+# ----------------------------------------------------------- question_kg_links
+
+# Question words that never name a property or a value.
+LINK_SKIP_WORDS = ("who", "whose", "which", "what", "where", "when", "is", "are", "was", "the", "a", "an", "of")
+
+
+def declared_properties(axioms: DataFrame) -> DataFrame:
+    """(property, kind): declared object ('Obj') and data ('Data') properties."""
+    obj = axioms.filter(F.col("kind") == "object_property").select(F.col("a").alias("property"), F.lit("Obj").alias("kind"))
+    data = axioms.filter(F.col("kind") == "data_property").select(F.col("a").alias("property"), F.lit("Data").alias("kind"))
+    return obj.unionByName(data).distinct()
+
+
+def kg_links(questions: DataFrame, facts: DataFrame, types: DataFrame, axioms: DataFrame) -> DataFrame:
+    """(q_id, property, kind, value, individual) for questions that name a property.
+
+    The property is the declared one named by the longest run of question
+    words joined by '_' (1 to 3 words, the last word excluded), else the one
+    whose '_'-separated name contains the last such word; ties go to the
+    alphabetically first.  The value is the last word; ``individual`` is the
+    graph name it matches case-insensitively, if any.
+    """
+    words = questions.filter(F.col("question").isNotNull()).select(
+        "q_id", F.split(question_key(F.col("question")), " ").alias("w"))
+    words = words.filter(F.size("w") >= 2)
+    pos = words.select("q_id", "w", F.posexplode(F.slice("w", 1, F.size("w") - 1)).alias("i", "word"))
+    props = small(declared_properties(axioms))
+    grams = []
+    for n in (1, 2, 3):
+        g = F.array_join(F.slice("w", F.col("i") + 1, F.lit(n)), "_")
+        fits_n = F.col("i") + n <= F.size("w") - 1
+        grams.append(pos.filter(fits_n).select("q_id", "w", g.alias("property"), F.lit(n).alias("n"), "i"))
+    exact = grams[0].unionByName(grams[1]).unionByName(grams[2]).join(props, "property")
+    exact = exact.select("q_id", "w", "property", "kind", (F.col("n") * 1000 + F.col("i")).alias("score"))
+    parts = props.select("property", "kind", F.explode(F.split("property", "_")).alias("word"))
+    loose = pos.filter(~F.col("word").isin(*LINK_SKIP_WORDS)).join(parts, "word").select(
+        "q_id", "w", "property", "kind", F.col("i").alias("score"))
+    cands = exact.unionByName(loose)
+    best = cands.groupBy("q_id").agg(F.min_by(F.struct("property", "kind", "w"),
+                                              F.struct(-F.col("score"), F.col("property"))).alias("b"))
+    linked = best.select("q_id", "b.property", "b.kind", F.element_at("b.w", -1).alias("value"))
+    names = facts.select(F.col("subject").alias("name")).union(
+        facts.filter(F.col("kind") == "Obj").select("object")).union(types.select("individual")).distinct()
+    names = names.groupBy(F.lower("name").alias("value")).agg(F.min("name").alias("individual"))
+    return linked.join(names, "value", "left").select("q_id", "property", "kind", "value", "individual")
+
+
+def question_kg_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's linked graph property, value word and matching individual."""
+    return kg_links(read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "kg_facts"),
+                    read_table(spark, data_dir, "kg_types"), read_table(spark, data_dir, "kg_axioms"))
+
+
+def ontology_question_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(q_id, subject, answer): graph answers, the question's first word replaced by the subject.
+
+    Object-property links are answered from the inferred fact closure; when
+    an object-property link finds nothing, the data facts of any property
+    with that value answer instead.
+    """
+    from wordloom.plans.knowledge_graph import fact_closure
+
+    questions = read_table(spark, data_dir, "questions")
+    facts = read_table(spark, data_dir, "kg_facts")
+    axioms = read_table(spark, data_dir, "kg_axioms")
+    links = kg_links(questions, facts, read_table(spark, data_dir, "kg_types"), axioms)
+    closed = fact_closure(facts, axioms).select("subject", F.col("predicate").alias("property"),
+                                                F.lower("object").alias("value"))
+    data = facts.filter(F.col("kind") == "Data").select("subject", F.col("predicate").alias("property"),
+                                                         F.lower("object").alias("value"))
+    by_obj = links.filter(F.col("kind") == "Obj").join(closed, ["property", "value"]).select("q_id", "subject")
+    by_data = links.filter(F.col("kind") == "Data").join(data, ["property", "value"]).select("q_id", "subject")
+    unanswered = links.filter(F.col("kind") == "Obj").join(by_obj, "q_id", "left_anti")
+    fallback = unanswered.join(data.select("subject", "value"), "value").select("q_id", "subject")
+    answers = by_obj.unionByName(by_data).unionByName(fallback).distinct()
+    words = questions.select("q_id", F.split(question_key(F.col("question")), " ").alias("w"))
+    out = answers.join(words, "q_id").select(
+        "q_id", "subject", F.concat_ws(" ", F.col("subject"), F.array_join(F.slice("w", 2, F.size("w")), " ")).alias("answer"))
+    return out
+
+
+# ---------------------------------------------------- corpus question answering
+
+ANSWERS = 5
+ENTITY_ROUTES = ("PERSON", "LOCATION", "ORGANIZATION")
+
+
+def corpus_question_answering_job(spark: SparkSession, data_dir: str, k: int = ANSWERS) -> DataFrame:
+    """(q_id, route, rank, answer, source) for every question, from the corpus.
+
+    PERSON, LOCATION and ORGANIZATION questions get the most mentioned
+    entities of that type; TOP_TERMS questions the most significant content
+    terms; TRIPLES questions, and entity questions whose type has no
+    mention, the best triples containing their words.  All answers come
+    from answer tables joined to the routed questions in one plan.
+    """
+    from wordloom.plans.entities import typed_mentions
+    from wordloom.plans.extraction_facts import triple_index
+    from wordloom.plans.corpus_text import content_terms
+    from wordloom.operators.terms import corpus_size, doc_term_counts, max_tfidf_scores
+    from wordloom.sources.wordlists import stop_words_clean
+
+    questions = read_table(spark, data_dir, "questions").select("q_id", "question")
+    routed = routed_questions(questions)
+    mentions = typed_mentions(spark, data_dir)
+    counts = mentions.groupBy("ner", "phrase").agg(F.count(F.lit(1)).alias("n"))
+    ents = top_k(counts.filter(F.col("ner").isin(*ENTITY_ROUTES)), k, [F.col("n").desc(), F.col("phrase")], ["ner"])
+    ents = ents.select(F.col("ner").alias("route"), F.col("rank").cast("int"), F.col("phrase").alias("answer"))
+    by_entity = routed.join(F.broadcast(ents), "route").withColumn("source", F.lit("entities"))
+
+    corpus = read_table(spark, data_dir, "corpus").select("doc_id", "body")
+    docs = content_terms(corpus, read_table(spark, data_dir, "stop_list"))
+    terms = top_k(max_tfidf_scores(doc_term_counts(docs), corpus_size(corpus)), k,
+                  [F.col("score").desc(), F.col("term")])
+    terms = terms.select(F.lit("TOP_TERMS").alias("route"), F.col("rank").cast("int"), F.col("term").alias("answer"))
+    by_terms = routed.join(F.broadcast(terms), "route").withColumn("source", F.lit("terms"))
+
+    answered = by_entity.select("q_id").union(by_terms.select("q_id")).distinct()
+    rest = routed.join(answered, "q_id", "left_anti")
+    qwords = rest.join(questions, "q_id").select("q_id", "route", F.explode(F.array_distinct(letter_terms("question"))).alias("word"))
+    stops = small(stop_words_clean(read_table(spark, data_dir, "stop_list")).select("word"))
+    qwords = qwords.join(stops, "word", "left_anti")
+    index = triple_index(read_table(spark, data_dir, "extractions"), k)
+    hits = qwords.join(index, "word").select(
+        "q_id", "route", "score", F.concat_ws(" ", "subject", "predicate", "object").alias("answer"))
+    hits = hits.groupBy("q_id", "route", "answer").agg(F.max("score").alias("score"))
+    by_triples = top_k(hits, k, [F.col("score").desc_nulls_last(), F.col("answer")], ["q_id"]).select(
+        "q_id", "route", F.col("rank").cast("int"), "answer", F.lit("triples").alias("source"))
+    cols = ["q_id", "route", "rank", "answer", "source"]
+    return by_entity.select(*cols).unionByName(by_terms.select(*cols)).unionByName(by_triples.select(*cols))
