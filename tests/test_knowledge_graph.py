@@ -152,3 +152,13 @@ def test_entity_rank_matches_power_iteration(spark, sf_dir):
     assert len(got) == n
     assert max(abs(got[x] - r[ix[x]]) for x in nodes) < 1e-9
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_owl_round_trip(spark, data_root, folder, tmp_path):
+    data_dir = f"{data_root}/{folder}"
+    back = kg.ontology_owl_import(spark, data_dir, str(tmp_path / "owl"))
+    assert_same(back, data_dir, kg.ONTOLOGY_BUILD_SQL)
+    counts = {r.kind: r.rows for r in spark.read.format("xml").option("rowTag", "ClassAssertion").load(
+        str(tmp_path / "owl" / "type")).groupBy().count().selectExpr("'type' AS kind", "count AS rows").collect()}
+    assert counts["type"] == back.filter("kind = 'type'").count()

@@ -393,3 +393,26 @@ def entity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """(node, rank): PageRank over distinct object-fact pairs, 20 rounds, damping 0.85."""
     facts = read_table(spark, data_dir, "kg_facts").filter(F.col("kind") == "Obj")
     return page_rank(facts.select(F.col("subject").alias("src"), F.col("object").alias("dst")))
+
+
+# ------------------------------------------------------------- OWL/XML documents
+
+
+def ontology_owl_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        prefix: str | None = None) -> DataFrame:
+    """Write the graph's assertions as OWL/XML under one ontology IRI; returns rows per element."""
+    from wordloom.sources.owl import DEFAULT_PREFIX, write_owl
+
+    root = out_dir or work_path(spark, "owl")
+    graph = assertions(read_table(spark, data_dir, "kg_axioms"), read_table(spark, data_dir, "kg_types"),
+                       read_table(spark, data_dir, "kg_facts"))
+    return write_owl(graph, root, prefix or DEFAULT_PREFIX)
+
+
+def ontology_owl_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the graph as OWL/XML, read the documents back, and return their (kind, a, p, b) rows."""
+    from wordloom.sources.owl import read_owl
+
+    root = out_dir or work_path(spark, "owl")
+    ontology_owl_export(spark, data_dir, root)
+    return read_owl(spark, root).distinct()
