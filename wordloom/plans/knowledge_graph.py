@@ -109,14 +109,15 @@ WITH RECURSIVE sub AS (SELECT DISTINCT a, b FROM kg_axioms WHERE kind = 'subprop
 inv AS (SELECT DISTINCT a, b FROM kg_axioms WHERE kind = 'inverse'),
 tr AS (SELECT DISTINCT a FROM kg_axioms WHERE kind = 'transitive'),
 base AS (SELECT DISTINCT subject AS s, predicate AS p, object AS o FROM kg_facts WHERE kind = 'Obj'),
-f(s, p, o) AS (
+f(s, p, o) USING KEY (s, p, o) AS (
   SELECT s, p, o FROM base
   UNION
   SELECT * FROM (
     SELECT f.s, sub.b, f.o FROM f JOIN sub ON f.p = sub.a
     UNION SELECT f.o, inv.b, f.s FROM f JOIN inv ON f.p = inv.a
     UNION SELECT f.o, inv.a, f.s FROM f JOIN inv ON f.p = inv.b
-    UNION SELECT f.s, f.p, g.o FROM f JOIN tr ON f.p = tr.a JOIN f g ON g.p = f.p AND g.s = f.o
+    UNION SELECT f.s, f.p, g.o FROM f JOIN tr ON f.p = tr.a JOIN recurring.f g ON g.p = f.p AND g.s = f.o
+    UNION SELECT g.s, g.p, f.o FROM f JOIN tr ON f.p = tr.a JOIN recurring.f g ON g.p = f.p AND g.o = f.s
   )
 )
 SELECT s AS subject, p AS predicate, o AS object,
