@@ -22,10 +22,22 @@ def doc_term_counts(docs: DataFrame, terms_col: str = "terms", id_col: str = "do
     aggregation already reduces it to distinct (document, term) rows; the
     shuffle carries those rows, never single token occurrences.
     """
-    exploded = docs.select(F.col(id_col), F.explode(terms_col).alias("term"))
+    exploded = explode_terms(docs.select(F.col(id_col), F.col(terms_col)), terms_col, [id_col])
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def explode_terms(docs: DataFrame, terms_col: str, keep: list[str], out_col: str = "term") -> DataFrame:
+    """One row per array element, for arrays computed by costly expressions.
+
+    A plain ``explode`` makes the optimizer add a ``size(array) > 0`` filter
+    below it, which evaluates the array expression (a regular expression over
+    the whole text) a second time; ``explode_outer`` followed by a null filter
+    keeps it to one evaluation.
+    """
+    rows = docs.select(*keep, F.explode_outer(terms_col).alias(out_col))
+    return rows.filter(F.col(out_col).isNotNull())
+
+
 def corpus_size(docs: DataFrame) -> DataFrame:
     """One row, one column ``n_docs``: the number of documents."""
     return docs.agg(F.count(F.lit(1)).alias("n_docs"))
