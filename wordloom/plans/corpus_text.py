@@ -212,6 +212,20 @@ def content_terms(corpus: DataFrame, stop_list: DataFrame, out_col: str = "terms
     return without_stop_words(with_terms, out_col, stop_list)
 
 
+def content_term_rows(docs: DataFrame, stop_list: DataFrame, keep: list[str]) -> DataFrame:
+    """(keep..., term): one row per content-term occurrence, for counting jobs.
+
+    Stop words are removed by a broadcast hash anti join (the stop list's
+    size is checked), one hash lookup per occurrence, without regrouping.
+    """
+    from wordloom.operators.lookup import small
+    from wordloom.operators.terms import explode_terms
+
+    rows = explode_terms(docs.select(*keep, letter_terms("body").alias("_t")), "_t", keep)
+    stops = small(stop_words_clean(stop_list).select(F.col("word").alias("term")))
+    return rows.join(stops, "term", "left_anti")
+
+
 def normalized_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, text): content terms of each message joined by single spaces."""
     corpus = read_table(spark, data_dir, "corpus").select("doc_id", "body")
@@ -235,8 +249,8 @@ def content_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from wordloom.operators.terms import doc_term_counts
 
     corpus = read_table(spark, data_dir, "corpus").select("doc_id", "body")
-    cleaned = content_terms(corpus, read_table(spark, data_dir, "stop_list"))
-    counts = doc_term_counts(cleaned)
+    rows = content_term_rows(corpus, read_table(spark, data_dir, "stop_list"), ["doc_id"])
+    counts = rows.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     return counts.groupBy("term").agg(F.sum("tf").alias("n"), F.count(F.lit(1)).alias("docs"))
 
 
@@ -355,10 +369,8 @@ DROP_TOP = 20
 
 def topic_vocab(corpus: DataFrame, stop_list: DataFrame, drop_top: int = DROP_TOP) -> DataFrame:
     """(term, term_id, n): content terms by count, the top ``drop_top`` dropped."""
-    from wordloom.operators.terms import doc_term_counts
-
-    cleaned = content_terms(corpus.select("doc_id", "body"), stop_list)
-    counts = doc_term_counts(cleaned).groupBy("term").agg(F.sum("tf").alias("n"))
+    rows = content_term_rows(corpus.select("doc_id", "body"), stop_list, [])
+    counts = rows.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     numbered = number_rows(counts, [F.col("n").desc(), F.col("term").asc()], "rk")
     return numbered.filter(F.col("rk") >= drop_top).select(
         "term", (F.col("rk") - drop_top).cast("int").alias("term_id"), "n"
