@@ -16,6 +16,7 @@ from wordloom.functions.text import (
     letter_terms,
     whitespace_words,
 )
+from wordloom.operators.lookup import small
 from wordloom.operators.numbering import number_rows
 from wordloom.sources.tables import read_table
 from wordloom.sources.wordlists import stop_words_clean, without_stop_words
@@ -337,7 +338,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = read_table(spark, data_dir, "corpus").select("doc_id", "path")
     labels = label_table(corpus)
     with_label = corpus.select("doc_id", label_of_path("path").alias("label"))
-    return with_label.join(F.broadcast(labels), "label").select("doc_id", "label", "label_id")
+    return with_label.join(small(labels), "label").select("doc_id", "label", "label_id")
 
 
 # ------------------------------------------------------------ train_test_split

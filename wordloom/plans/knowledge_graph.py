@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.fixpoint import fixpoint, reachability
 from wordloom.operators.lookup import small
-from wordloom.session import cut_lineage, work_path
+from wordloom.session import bucketed_table, cut_lineage, drop_table, work_path
 from wordloom.sources.sinks import save_table
 from wordloom.sources.tables import read_table
 
@@ -369,11 +369,15 @@ DAMPING = 0.85
 def page_rank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
     """(node, rank) after ``rounds`` rounds; dangling mass is spread evenly.
 
-    Edges are kept once, partitioned by source; each round is one join of
-    ranks to edges, one aggregation by target and a one-row aggregate of the
-    dangling mass, then a checkpoint.
+    Edges, the largest input, are written once as a table bucketed by
+    source, so no round shuffles them: a round moves only the ranks (one row
+    per node) to the edge buckets and the partially summed contributions by
+    target.  The dangling mass is a one-row aggregate, and each round's
+    ranks are checkpointed to cut the lineage.
     """
-    e = cut_lineage(edges.select("src", "dst").distinct())
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e, e_table = bucketed_table(edges.select("src", "dst").distinct(), "src", parts, "rank_edges")
     nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).distinct()
     outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
     base = cut_lineage(nodes.join(outdeg, "node", "left").fillna(0, subset=["deg"]))
@@ -387,6 +391,7 @@ def page_rank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING)
         nxt = nxt.select("node", "deg", (F.lit((1 - damping) / n) + F.lit(damping) * (
             F.coalesce(F.col("inc"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"))
         ranks = cut_lineage(nxt)
+    drop_table(spark, e_table)
     return ranks.select("node", "rank")
 
 

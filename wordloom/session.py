@@ -84,3 +84,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint and return it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bucketed_table(df: DataFrame, key: str, buckets: int, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` bucketed by ``key`` under the checkpoint folder; return it and its table name.
+
+    Two tables bucketed the same way join on the key without shuffling
+    either side, and the write cuts the lineage like a checkpoint.  The table
+    is external: dropping it keeps the files.
+    """
+    table = f"wordloom_{name}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).option("path", work_path(df.sparkSession, name)).saveAsTable(table)
+    return df.sparkSession.table(table), table
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Forget a table made by ``bucketed_table`` in this run."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators.lookup import small
+
 OWL_NS = "http://www.w3.org/2002/07/owl#"
 DEFAULT_PREFIX = "http://example.org/wordloom/ontology"
 
@@ -70,7 +72,7 @@ def _row(kind: str, prefix: str) -> Column:
 def _with_export_kind(assertions: DataFrame) -> DataFrame:
     """Domains of declared data properties become ``data_domain``."""
     data_props = assertions.filter(F.col("kind") == "data_property").select(F.col("a").alias("_dp")).distinct()
-    marked = assertions.join(F.broadcast(data_props), assertions["a"] == data_props["_dp"], "left")
+    marked = assertions.join(small(data_props), assertions["a"] == data_props["_dp"], "left")
     kind = F.when((F.col("kind") == "domain") & F.col("_dp").isNotNull(), F.lit("data_domain")).otherwise(F.col("kind"))
     return marked.withColumn("kind", kind).drop("_dp")
 
