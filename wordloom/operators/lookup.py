@@ -1,4 +1,4 @@
-"""Joins to small reference tables with a checked size.
+"""Joins to small lookup tables with a checked size.
 
 Lexicons, gazetteers, rule sets and class lists are fixed-size tables.  A
 broadcast hash join to them needs no shuffle of the large side; the hint is
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a reference table is broadcast.
+# Rows up to which a lookup table is broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 

@@ -158,11 +158,15 @@ def concept_lookup_job(spark: SparkSession, data_dir: str, k: int = 10, out_dir:
     return save_table(out, f"{root}/top_edges")
 
 
+def _last_segment(concept):
+    """The lower-cased part of a concept path after its last '/'."""
+    return F.lower(F.substring_index(concept, "/", -1))
+
+
 def word_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """(a, b, hops, parents): is-a distance of word pairs linked as IsA in concept replies."""
     edges = reply_edges(read_table(spark, data_dir, "concept_responses")).filter(F.col("rel") == "/r/IsA")
-    seg = lambda c: F.lower(F.substring_index(c, "/", -1))
-    pairs = edges.select(seg(F.col("start")).alias("a"), seg(F.col("end")).alias("b")).filter(
+    pairs = edges.select(_last_segment(F.col("start")).alias("a"), _last_segment(F.col("end")).alias("b")).filter(
         F.col("a") != F.col("b")).distinct()
     senses = read_table(spark, data_dir, "senses").select(F.lower("word").alias("w"), "synset_id").distinct()
     anc = synset_ancestors(read_table(spark, data_dir, "hypernyms"))
