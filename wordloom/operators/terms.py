@@ -104,3 +104,25 @@ def top_k(df: DataFrame, k: int, order: list[Column], partition: list[str] | Non
         return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def top_terms(weights: DataFrame, k: int | None = None, reduce: str = "max", id_col: str = "doc_id") -> DataFrame:
+    """(rank, term, score) from long-form weights (id, term, tfidf).
+
+    ``reduce='max'`` scores a term by its largest weight; ``reduce='last'``
+    by its weight in the document with the largest id (documents numbered
+    in input order), the rule of a running map overwritten per document.
+    Without ``k`` every term is ranked.
+    """
+    if reduce == "max":
+        scores = weights.groupBy("term").agg(F.max("tfidf").alias("score"))
+    elif reduce == "last":
+        scores = weights.groupBy("term").agg(F.max_by("tfidf", id_col).alias("score"))
+    else:
+        raise ValueError(f"unknown reduce {reduce!r}")
+    order = [F.col("score").desc(), F.col("term").asc()]
+    if k is None:
+        from wordloom.operators.numbering import number_rows
+
+        return number_rows(scores, order, "rank").select((F.col("rank") + 1).cast("int").alias("rank"), "term", "score")
+    return top_k(scores, k, order).select(F.col("rank").cast("int"), "term", "score")

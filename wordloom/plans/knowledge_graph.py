@@ -82,6 +82,19 @@ def class_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ancestors_with_direct(reachability(edges), edges)
 
 
+def class_hierarchy(axioms: DataFrame, direction: str = "up", direct: bool = False) -> DataFrame:
+    """(class, relative): superclasses ('up') or subclasses ('down'), all or only direct ones."""
+    edges = cut_lineage(class_edges(axioms))
+    rel = ancestors_with_direct(reachability(edges), edges)
+    if direct:
+        rel = rel.filter("direct")
+    if direction == "down":
+        return rel.select(F.col("ancestor").alias("class"), F.col("class").alias("relative"))
+    if direction != "up":
+        raise ValueError(f"unknown direction {direction!r}")
+    return rel.select("class", F.col("ancestor").alias("relative"))
+
+
 # --------------------------------------------------------- equivalent_classes
 
 EQUIVALENT_CLASSES_SQL = CLASS_ANCESTORS_SQL.replace(

@@ -183,3 +183,17 @@ def word_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = total.join(best, ["a", "b"]).filter(F.col("h") == F.col("hops"))
     return winners.groupBy("a", "b", "hops").agg(F.sort_array(F.collect_set("ancestor")).alias("parents")).select(
         "a", "b", F.col("hops").cast("int"), "parents")
+
+
+def related_synsets(words: DataFrame, senses: DataFrame, hypernyms: DataFrame, direction: str = "up",
+                    depth: int = 1) -> DataFrame:
+    """(word, synset_id, related, hops): hypernyms ('up') or hyponyms ('down') within ``depth`` links."""
+    if direction not in ("up", "down"):
+        raise ValueError(f"unknown direction {direction!r}")
+    anc = synset_ancestors(hypernyms).filter(F.col("hops") <= depth)
+    if direction == "down":
+        anc = anc.select(F.col("ancestor").alias("synset"), F.col("synset").alias("ancestor"), "hops")
+    own = senses.select(F.lower("word").alias("word"), "synset_id").distinct()
+    asked = words.select(F.lower("word").alias("word")).distinct().join(own, "word")
+    return asked.join(anc, asked["synset_id"] == anc["synset"]).select(
+        "word", "synset_id", F.col("ancestor").alias("related"), "hops")
