@@ -2,20 +2,42 @@
 
 Each round joins only the rows found in the round before (semi-naive
 evaluation), removes what is already known with an anti join, and
-checkpoints the new rows to the shared checkpoint folder, so the plan of a
-round never grows with the number of rounds and a lost executor costs one
-round.  The loop ends when a round finds nothing new, which happens on any
-finite graph, cycles included; a round count beyond the number of nodes
-means a bug, and raises.
+checkpoints the new rows to the shared checkpoint folder, so a lost executor
+costs at most one round.  The known rows are the union of the checkpointed
+rounds; every few rounds that union is compacted into one checkpoint, so
+the plan stays small without rewriting all known rows every round.  The loop
+ends when a round finds nothing new, which happens on any finite graph,
+cycles included; a round count beyond the number of nodes means a bug, and
+raises.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.session import cut_lineage
 
+# Rounds after which the checkpointed rounds are compacted into one.
+COMPACT_EVERY = 8
+
+
+class _Known:
+    """Known rows as a short list of checkpointed parts."""
+
+    def __init__(self, first: DataFrame):
+        self.parts = [first]
+
+    def add(self, part: DataFrame) -> None:
+        self.parts.append(part)
+        if len(self.parts) >= COMPACT_EVERY:
+            self.parts = [cut_lineage(self.all())]
+
+    def all(self) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b), self.parts)
+
 
 def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(src, dst, hops): every pair joined by one or more edges, least hops.
@@ -28,38 +50,35 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     ).distinct()
     e = cut_lineage(e)
     n_nodes = e.select(F.col("a").alias("x")).union(e.select("b")).distinct().count()
-    known = cut_lineage(e.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("hops")))
-    frontier = known
+    frontier = cut_lineage(e.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("hops")))
+    known = _Known(frontier)
     hops = 1
-    while True:
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         hops += 1
         if hops > n_nodes + 1:
             raise RuntimeError("closure did not converge")
-        step = frontier.join(e, frontier["dst"] == e["a"]).select(
-            frontier["src"], e["b"].alias("dst")
-        ).distinct()
-        new = step.join(known.select("src", "dst"), ["src", "dst"], "left_anti")
+        step = frontier.join(e, frontier["dst"] == e["a"]).select(frontier["src"], e["b"].alias("dst")).distinct()
+        new = step.join(known.all().select("src", "dst"), ["src", "dst"], "left_anti")
         frontier = cut_lineage(new.withColumn("hops", F.lit(hops)))
-        known = cut_lineage(known.unionByName(frontier))
-    return known
+        known.add(frontier)
+    return known.all()
 
 
-def fixpoint(seed: DataFrame, step, key: list[str]) -> DataFrame:
+def fixpoint(seed: DataFrame, step, key: list[str], max_rounds: int = 10_000) -> DataFrame:
     """Least fixpoint of ``step`` from ``seed``.
 
     ``step(delta, known)`` returns rows derived from the newest rows; rows
     already known (compared on ``key``) are dropped each round.
     """
-    known = cut_lineage(seed.select(*key).distinct())
-    delta = known
+    delta = cut_lineage(seed.select(*key).distinct())
+    known = _Known(delta)
     rounds = 0
     while not delta.isEmpty():
         rounds += 1
-        derived = step(delta, known).select(*key).distinct()
-        delta = cut_lineage(derived.join(known, key, "left_anti"))
-        known = cut_lineage(known.unionByName(delta))
-        if rounds > 10_000:
+        if rounds > max_rounds:
             raise RuntimeError("fixpoint did not converge")
-    return known
+        everything = known.all()
+        derived = step(delta, everything).select(*key).distinct()
+        delta = cut_lineage(derived.join(everything, key, "left_anti"))
+        known.add(delta)
+    return known.all()
