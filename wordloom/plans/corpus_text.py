@@ -324,13 +324,12 @@ SELECT l.doc_id, l.label, c.label_id FROM l JOIN c USING (label)
 def label_table(corpus: DataFrame) -> DataFrame:
     """(label, label_id): distinct labels sorted ascending, numbered from 0.
 
-    The label set is the classes of the corpus: a handful of rows whatever
-    the corpus size, so it is numbered with one small window.
+    Numbered by range partitions and offsets, so even a very large label set
+    never meets in one task.
     """
     labels = corpus.select(label_of_path("path").alias("label")).distinct()
-    from pyspark.sql.window import Window
-
-    return labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("double").alias("label_id"))
+    numbered = number_rows(labels, [F.col("label").asc_nulls_first()], "_no")
+    return numbered.select("label", F.col("_no").cast("double").alias("label_id"))
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
