@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wordloom.session import cut_lineage
+
 
 def doc_term_counts(docs: DataFrame, terms_col: str = "terms", id_col: str = "doc_id") -> DataFrame:
     """(id, term, tf) for every distinct term of every document, tf > 0.
@@ -85,6 +87,9 @@ def tfidf_weights(counts: DataFrame, n_docs: DataFrame, id_col: str = "doc_id")
     the term by a shuffle join, where adaptive execution splits the
     partitions of very common terms.
     """
+    # The counts feed both the statistics and the join; they are written once
+    # (a reliable checkpoint) so the text is not tokenized twice.
+    counts = cut_lineage(counts)
     stats = term_stats(counts, n_docs).select("term", "df", "idf")
     return counts.join(stats, "term").select(
         id_col, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")
