@@ -267,7 +267,9 @@ GROUP BY term
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, n): corpus frequency of every white-space word, case kept."""
     corpus = read_table(spark, data_dir, "corpus").select("body")
-    words = corpus.select(F.explode(whitespace_words("body")).alias("term"))
+    from wordloom.operators.terms import explode_terms
+
+    words = explode_terms(corpus.select(whitespace_words("body").alias("_w")), "_w", [], "term")
     return words.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -282,7 +284,9 @@ GROUP BY term
 
 def word_groups(corpus: DataFrame) -> DataFrame:
     """(key, word, n): words keyed by their first character, with counts."""
-    words = corpus.select(F.explode(whitespace_words("body")).alias("word"))
+    from wordloom.operators.terms import explode_terms
+
+    words = explode_terms(corpus.select(whitespace_words("body").alias("_w")), "_w", [], "word")
     counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counted.select(F.substring("word", 1, 1).alias("key"), "word", "n")
 
