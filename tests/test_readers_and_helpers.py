@@ -64,3 +64,19 @@ def test_hierarchy_and_faq(spark, sf_dir):
     faq = spark.createDataFrame([("Who has pet X", "Walt")], "question string, answer string")
     q = spark.createDataFrame([(1, "  who has  PET x? "), (2, "other")], "q_id long, question string")
     assert {r.q_id: r.answer for r in qs.answer_faq(q, faq).collect()} == {1: "Walt", 2: None}
+
+
+def test_related_synsets_both_directions(spark, sf_dir):
+    import pandas as pd
+
+    from wordloom.plans.lexical import related_synsets
+
+    senses = spark.read.parquet(f"{sf_dir}/senses.parquet")
+    hyp = spark.read.parquet(f"{sf_dir}/hypernyms.parquet")
+    words = senses.select("word").limit(50)
+    up = {(r.synset_id, r.related) for r in related_synsets(words, senses, hyp, "up", 1).collect()}
+    down = {(r.synset_id, r.related) for r in related_synsets(words, senses, hyp, "down", 1).collect()}
+    links = pd.read_parquet(f"{sf_dir}/hypernyms.parquet")
+    pairs = set(zip(links.child, links.parent))
+    assert up and up <= pairs
+    assert all((b, a) in pairs for a, b in down)
