@@ -178,6 +178,18 @@ def score_toxicity(docs: DataFrame, model: SubwordSoftmax, id_col: str = "doc_id
     return columns.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def without_toxic(docs: DataFrame, model: SubwordSoftmax, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below one half."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.margins(), float(model.bias[1] - model.bias[0])))
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(scores_of(batch.column(place), *shared.value) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that never saw the labels of one fold in five."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
