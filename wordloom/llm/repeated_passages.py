@@ -11,9 +11,9 @@ thirds of all suffixes in the sample.  Here the text itself chooses: of each
 string of ``LENGTH`` bytes, the place of its lowest hashed ``SEED``-byte word is
 sampled, about one position in forty.
 
-1. Name the samples by their seed word and drop those whose name is unique.
-2. Extend each remaining sample to its context: all strings that it stands for.
-   Equal contexts repeat as a whole, except the first.
+1. Name each sample by its seed word, and hash its context: all strings that it
+   stands for.  A sample whose name is unique repeats nothing.
+2. Equal contexts repeat as a whole, except the first.
 3. Where one name has several contexts, compare their strings one by one.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.textarrays import byte_view, pieces, prefix_codes, span_hashes
-from wordloom.session import cut_lineage
+from wordloom.session import work_path
 from wordloom.sources.tables import table_path
 
 LENGTH = 100
@@ -77,40 +77,52 @@ def samples(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[np
 
 def _named(shards: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(shard, names, docs, places): the names of samples, packed by shard; docs is -1 for a name met twice here.
+        """Samples with the hashes of their seed word (name) and context, packed by the shard that owns the name.
 
-        A name met twice is sure to repeat, so its samples return at once, as shard -1.
+        What a task can tell alone is settled here and spread over the shards
+        below 0: contexts that it met before repeat for certain, and where a
+        name has several contexts their strings must be compared.  Of each name
+        a shard gets one sample from a task at most.
         """
         waiting: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            names, docs, places = (np.concatenate(x) for x in zip(*waiting, strict=True))
-            order = np.argsort(names)
-            names, docs, places = names[order], docs[order], places[order]
-            fresh = np.ones(len(names), bool)
-            fresh[1:] = names[1:] != names[:-1]
-            counts = np.diff(np.append(np.flatnonzero(fresh), len(names)))
-            twice = np.repeat(counts > 1, counts)
-            packed = [(-1, names[twice], docs[twice], places[twice])]
-            names, docs, places = names[fresh], np.where(twice, -1, docs)[fresh], places[fresh]
+            columns = [np.concatenate(x) for x in zip(*waiting, strict=True)]
+            waiting.clear()
+            order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
+            names, contexts, docs, firsts, counts = (x[order] for x in columns)
+            new_name = np.append(True, names[1:] != names[:-1])
+            new_context = new_name | np.append(True, contexts[1:] != contexts[:-1])
+            several = np.bincount(np.cumsum(new_name) - 1, new_context)[np.cumsum(new_name) - 1] > 1
+            kinds = np.where(~new_context, AGAIN, np.where(several, UNSURE, ASKED)).astype(np.int8)
+            # A name with several contexts still tells its shard so, by a sample without a document.
+            told = new_name & several
+            names, contexts, docs, firsts, counts = (
+                np.append(x, x[told]) for x in (names, contexts, docs, firsts, counts)
+            )
+            kinds = np.append(kinds, np.full(told.sum(), TOLD, np.int8))
             shard = (names % np.uint64(shards)).astype(np.int64)
+            shard = np.where((kinds == AGAIN) | (kinds == UNSURE), -1 - shard, shard)
             order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            packed += [(k, *(x[order[a:b]] for x in (names, docs, places))) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            waiting.clear()
-            rows = [(k, a.tobytes(), b.tobytes(), c.astype(np.int32).tobytes()) for k, a, b, c in packed if len(a)]
-            kinds = pa.int32(), pa.binary(), pa.binary(), pa.binary()
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
-            return pa.RecordBatch.from_arrays(columns, ["shard", "names", "docs", "places"])
+            cuts = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0))
+            packed = []
+            for a, b in zip(cuts, np.append(cuts[1:], len(order)), strict=True):
+                own = order[a:b]
+                packed.append((int(shard[own[0]]), *(x[own].tobytes() for x in (names, contexts, docs, firsts, counts, kinds))))
+            types = [pa.int32()] + [pa.binary()] * 6
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*packed, strict=True), types, strict=True)], _PACKED)
 
         for batch in batches:
             for start, stop in pieces(batch.column(1), _SECTION):
                 data, offsets = byte_view(batch.column(1).slice(start, stop - start))
                 sums = prefix_codes(data)
-                places, firsts, _ = samples(data, offsets, sums)
+                places, firsts, lasts = samples(data, offsets, sums)
                 rows = np.searchsorted(offsets, firsts, side="right") - 1
-                ids = np.asarray(batch.column(0).slice(start, stop - start))[rows]
-                waiting.append((span_hashes(sums, places, places + SEED), ids, places - offsets[rows]))
+                waiting.append((
+                    span_hashes(sums, places, places + SEED), span_hashes(sums, firsts, lasts + LENGTH),
+                    np.asarray(batch.column(0).slice(start, stop - start))[rows],
+                    (firsts - offsets[rows]).astype(np.int32), (lasts - firsts).astype(np.uint8),
+                ))
                 if sum(len(x[0]) for x in waiting) > _GATHERED:
                     yield flush()
         if any(len(x[0]) for x in waiting):
@@ -119,46 +131,34 @@ def _named(shards: int):
     return gather
 
 
-_NAMES = "shard int, names binary, docs binary, places binary"
-
-
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    kinds = (("names", np.uint64), ("docs", np.int64), ("places", np.int32))
-    return tuple(np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in kinds)
-
-
-def _repeated(rows: pa.Table) -> pa.Table:
-    """(id, place) of a shard's samples whose name occurs more than once."""
-    names, docs, places = _unpack(rows)
-    _, which, counts = np.unique(names, return_inverse=True, return_counts=True)
-    kept = (counts[which] > 1) & (docs >= 0)
-    return pa.table([docs[kept], places[kept]], ["id", "place"])
-
-
-def _sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, docs, places = _unpack(pa.Table.from_batches([batch]))
-        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(places)], ["id", "place"])
+ASKED, AGAIN, UNSURE, TOLD = range(4)
+_PACKED = ["shard", "names", "contexts", "docs", "firsts", "counts", "kinds"]
+_TYPES = np.uint64, np.uint64, np.int64, np.int32, np.uint8, np.int8
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(name, context, id, first, last) for the listed samples of each text."""
-    for batch in batches:
-        for start, stop in pieces(batch.column("text"), _SECTION):
-            part = batch.slice(start, stop - start)
-            data, offsets = byte_view(part.column("text"))
-            sums = prefix_codes(data)
-            places, firsts, lasts = samples(data, offsets, sums)
-            rows = np.searchsorted(offsets, firsts, side="right") - 1
-            lists = part.column("places")
-            listed = np.asarray(lists.flatten()) + np.repeat(offsets[:-1], np.asarray(lists.value_lengths()))
-            kept = np.isin(places, listed)
-            places, firsts, lasts, rows = (x[kept] for x in (places, firsts, lasts, rows))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(span_hashes(sums, places, places + SEED).view(np.int64)),
-                pa.array(span_hashes(sums, firsts, lasts + LENGTH).view(np.int64)),
-                part.column("id").take(pa.array(rows)), pa.array(firsts - offsets[rows]), pa.array(lasts - offsets[rows]),
-            ], ["name", "context", "id", "first", "last"])
+def _settled(rows: pa.Table) -> pa.Table:
+    """(id, first, last, again) of a shard's samples that repeat, or whose strings must be compared."""
+    names, contexts, docs, firsts, counts, kinds = (
+        np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in zip(_PACKED[1:], _TYPES, strict=True)
+    )
+    if rows["shard"][0].as_py() >= 0:
+        order = np.lexsort((firsts, docs, contexts, names))
+        names, contexts, docs, firsts, counts, kinds = (x[order] for x in (names, contexts, docs, firsts, counts, kinds))
+        new_name = np.append(True, names[1:] != names[:-1])
+        new_context = new_name | np.append(True, contexts[1:] != contexts[:-1])
+        name = np.cumsum(new_name) - 1
+        several = (np.bincount(name, new_context) > 1) | (np.bincount(name, kinds == TOLD) > 0)
+        kinds = np.where(kinds == TOLD, TOLD, np.where(several[name], UNSURE, np.where(new_context, ASKED, AGAIN)))
+    kept = (kinds == AGAIN) | (kinds == UNSURE)
+    last = firsts[kept] + counts[kept].astype(np.int32)
+    return pa.table([docs[kept], firsts[kept], last, kinds[kept] == AGAIN], ["id", "first", "last", "again"])
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder and read again; smaller there than a checkpoint."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +171,7 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in spans]))
             hashes = pa.array(span_hashes(sums, starts, starts + LENGTH).view(np.int64))
             ids = pa.array(np.full(len(starts), batch.column("id")[row].as_py()))
-            yield pa.RecordBatch.from_arrays([hashes, ids, pa.array(starts)], ["string", "id", "start"])
+            yield pa.RecordBatch.from_arrays([hashes, ids, pa.array(starts, pa.int32())], ["string", "id", "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,37 +206,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     texts = texts.filter("id is not null")
-    named = cut_lineage(texts.mapInArrow(_named(shards), _NAMES))
-    repeated = named.filter("shard >= 0").groupBy("shard").applyInArrow(_repeated, "id long, place int")
-    repeated = repeated.union(named.filter("shard < 0").mapInArrow(_sure, "id long, place int"))
-    places = repeated.groupBy("id").agg(F.collect_set("place").alias("places"))
-    texts = cut_lineage(texts.groupBy("id").agg(F.max("text").alias("text")).join(places, "id", "left"))
-
-    suspects = texts.filter("places is not null")
-    contexts = cut_lineage(suspects.mapInArrow(_contexts, "name long, context long, id long, first long, last long"))
-    firsts = cut_lineage(contexts.groupBy("name", "context").agg(
-        F.min(F.struct("id", "first", "last")).alias("one"), F.count(F.lit(1)).alias("n")
-    ))
-    again = contexts.join(firsts.filter("n > 1"), ["name", "context"]).filter("id != one.id or first != one.first")
-    several = firsts.groupBy("name").count().filter("count > 1").select("name")
-    unsettled = firsts.join(several, "name").groupBy("one.id").agg(F.collect_list(F.struct("one.first", "one.last")).alias("spans"))
-    strings = suspects.select("id", "text").join(unsettled, "id").mapInArrow(_strings, "string long, id long, start long")
-    strings = cut_lineage(strings)
+    if not texts.groupBy("id").count().filter("count > 1").isEmpty():
+        texts = _stored(texts.groupBy("id").agg(F.max("text").alias("text")), "texts")
+    packed = texts.mapInArrow(_named(shards), "shard int, names binary, contexts binary, docs binary, firsts binary, counts binary, kinds binary")
+    found = _stored(packed.groupBy("shard").applyInArrow(_settled, "id long, first int, last int, again boolean"), "samples")
+
+    span = F.struct("first", "last")
+    unsure = found.filter(~F.col("again")).groupBy("id").agg(F.collect_list(span).alias("spans"))
+    strings = _stored(texts.join(unsure, "id").mapInArrow(_strings, "string long, id long, start int"), "strings")
     earliest = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("one"), F.count(F.lit(1)).alias("n"))
     later = strings.join(earliest.filter("n > 1"), "string").filter("id != one.id or start != one.start")
     later = later.select("id", F.col("start").alias("first"), F.col("start").alias("last"))
-    spans = again.select("id", "first", "last").union(later).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = found.filter("again").select("id", "first", "last").union(later).groupBy("id").agg(F.collect_list(span).alias("spans"))
 
-    cut = suspects.select("id", "text").join(spans, "id")
-    changed = cut.select("id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
+    cut = texts.join(spans, "id", "left").select("id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
         _cut, "id long, n_removed long, n_spans long, kept binary"
     )
-    whole = texts.join(spans.select("id"), "id", "left_anti").select(
-        "id", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept")
-    )
-    return changed.union(whole).select(
-        F.col("id").alias(id_col), (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans", "kept"
-    )
+    n_bytes = (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes")
+    return cut.select(F.col("id").alias(id_col), n_bytes, "n_removed", "n_spans", "kept")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
