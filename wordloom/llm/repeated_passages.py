@@ -9,7 +9,7 @@ position at the same distance from their starts; all other positions are decided
 through the sampled one they reach.  Residues of the position would need two
 thirds of all suffixes in the sample.  Here the text itself chooses: of each
 string of ``LENGTH`` bytes, the place of its lowest hashed ``SEED``-byte word is
-sampled, about one position in forty.
+sampled, about one position in thirty-five.
 
 1. Name each sample by its seed word, and hash its context: all strings that it
    stands for.  A sample whose name is unique repeats nothing.
@@ -31,7 +31,7 @@ from wordloom.session import work_path
 from wordloom.sources.tables import table_path
 
 LENGTH = 100
-SEED = 20
+SEED = 32
 _SECTION = 1 << 20
 # Samples that a task gathers before it hands them on.
 _GATHERED = 1_000_000
