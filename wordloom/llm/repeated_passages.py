@@ -79,10 +79,10 @@ def _named(shards: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Samples with the hashes of their seed word (name) and context, packed by the shard that owns the name.
 
-        What a task can tell alone is settled here and spread over the shards
-        below 0: contexts that it met before repeat for certain, and where a
-        name has several contexts their strings must be compared.  Of each name
-        a shard gets one sample from a task at most.
+        Contexts that a task met before repeat for certain, and where it sees
+        several contexts of a name their strings must be compared; these samples
+        go by their context to the shards below 0.  Of each name or context a
+        shard gets one unsettled sample from a task at most.
         """
         waiting: list[tuple[np.ndarray, ...]] = []
 
@@ -102,7 +102,7 @@ def _named(shards: int):
             )
             kinds = np.append(kinds, np.full(told.sum(), TOLD, np.int8))
             shard = (names % np.uint64(shards)).astype(np.int64)
-            shard = np.where((kinds == AGAIN) | (kinds == UNSURE), -1 - shard, shard)
+            shard = np.where((kinds == AGAIN) | (kinds == UNSURE), -1 - (contexts % np.uint64(shards)).astype(np.int64), shard)
             order = np.argsort(shard, kind="stable")
             cuts = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0))
             packed = []
@@ -141,14 +141,20 @@ def _settled(rows: pa.Table) -> pa.Table:
     names, contexts, docs, firsts, counts, kinds = (
         np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in zip(_PACKED[1:], _TYPES, strict=True)
     )
+    order = np.lexsort((firsts, docs, contexts, names))
+    names, contexts, docs, firsts, counts, kinds = (x[order] for x in (names, contexts, docs, firsts, counts, kinds))
+    new_name = np.append(True, names[1:] != names[:-1])
+    new_context = new_name | np.append(True, contexts[1:] != contexts[:-1])
     if rows["shard"][0].as_py() >= 0:
-        order = np.lexsort((firsts, docs, contexts, names))
-        names, contexts, docs, firsts, counts, kinds = (x[order] for x in (names, contexts, docs, firsts, counts, kinds))
-        new_name = np.append(True, names[1:] != names[:-1])
-        new_context = new_name | np.append(True, contexts[1:] != contexts[:-1])
-        name = np.cumsum(new_name) - 1
-        several = (np.bincount(name, new_context) > 1) | (np.bincount(name, kinds == TOLD) > 0)
-        kinds = np.where(kinds == TOLD, TOLD, np.where(several[name], UNSURE, np.where(new_context, ASKED, AGAIN)))
+        # A told name has contexts elsewhere; the sample that tells it stands for none here.
+        name, told = np.cumsum(new_name) - 1, kinds == TOLD
+        several = (np.bincount(name, new_context) > 1) | (np.bincount(name, told) > 0)
+        real = np.flatnonzero(~told)
+        first = np.zeros(len(names), bool)
+        first[real] = np.append(True, (names[real][1:] != names[real][:-1]) | (contexts[real][1:] != contexts[real][:-1]))[: len(real)]
+        kinds = np.where(told, TOLD, np.where(~first, AGAIN, np.where(several[name], UNSURE, ASKED)))
+    else:
+        kinds = np.where(new_context & (kinds == UNSURE), UNSURE, AGAIN)
     kept = (kinds == AGAIN) | (kinds == UNSURE)
     last = firsts[kept] + counts[kept].astype(np.int32)
     return pa.table([docs[kept], firsts[kept], last, kinds[kept] == AGAIN], ["id", "first", "last", "again"])
