@@ -107,7 +107,12 @@ def test_word_distance(spark, sf_dir):
 
 def test_data_facts_first_rule_wins(spark):
     # Made-up triples for the renaming rules.
-    rows = [("Ann Lee", "played in", "Big Park"), ("Bo", "joined", "Club Z"), ("Cy", "sees", "Dee")]
+    rows = [("Ann Lee", "was born in or moved to", "Big Park"), ("Bo", "joined", "Club Z"), ("Cy", "sees", "Dee")]
     df = spark.createDataFrame(rows, "subject string, predicate string, object string")
     got = {tuple(r) for r in ef.data_facts_of(df).collect()}
-    assert got == {("Ann", "plays", "Big", "Data"), ("Bo", "isIn", "Club", "Data")}
+    assert got == {("Ann", "bornIn", "Big", "Data"), ("Bo", "joined", "Club", "Data")}
+
+
+def test_every_data_property_rule_fires(spark, sf_dir):
+    found = {r[0] for r in ef.data_facts(spark, sf_dir).select("predicate").distinct().collect()}
+    assert found == {name for _, name in ef.DATA_PROPERTY_RULES}

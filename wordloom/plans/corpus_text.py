@@ -309,8 +309,8 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.withColumn("terms", letter_terms("body"))
     sizes = docs.agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("long").alias("n_tokens"),
-        F.sum(F.when(F.coalesce(F.size("terms"), F.lit(0)) <= 0, 1).otherwise(0)).cast("long").alias("n_empty"),
+        F.coalesce(F.sum(F.array_size("terms")), F.lit(0)).cast("long").alias("n_tokens"),
+        F.sum(F.when(F.coalesce(F.array_size("terms"), F.lit(0)) <= 0, 1).otherwise(0)).cast("long").alias("n_empty"),
     )
     distinct_terms = docs.select(F.explode("terms").alias("t")).distinct().agg(F.count(F.lit(1)).alias("n_terms"))
     return sizes.crossJoin(distinct_terms).select("n_docs", "n_terms", "n_tokens", "n_empty")

@@ -51,17 +51,20 @@ WITH RECURSIVE e AS (
 )
 SELECT r.s AS class, r.d AS ancestor,
   (EXISTS (SELECT 1 FROM e WHERE e.s = r.s AND e.d = r.d)
-   AND NOT EXISTS (SELECT 1 FROM r r1 JOIN r r2 ON r1.d = r2.s
+   AND NOT EXISTS (SELECT 1 FROM e r1 JOIN e r2 ON r1.d = r2.s
                    WHERE r1.s = r.s AND r2.d = r.d AND r1.d <> r.s AND r1.d <> r.d)) AS direct
 FROM r
 """
 
 
 def ancestors_with_direct(reach: DataFrame, edges: DataFrame) -> DataFrame:
-    """(class, ancestor, direct) from reachability and the one-step edges."""
+    """(class, ancestor, direct) from reachability and the one-step edges.
+
+    An ancestor is direct if one edge leads to it and no two edges do, over a third class.
+    """
     pairs = reach.select(F.col("src").alias("class"), F.col("dst").alias("ancestor"))
-    r1 = reach.select(F.col("src").alias("class"), F.col("dst").alias("mid"))
-    r2 = reach.select(F.col("src").alias("mid"), F.col("dst").alias("ancestor"))
+    r1 = edges.select(F.col("src").alias("class"), F.col("dst").alias("mid"))
+    r2 = edges.select(F.col("src").alias("mid"), F.col("dst").alias("ancestor"))
     through = (
         r1.join(r2, "mid")
         .filter((F.col("mid") != F.col("class")) & (F.col("mid") != F.col("ancestor")))
@@ -100,7 +103,7 @@ def class_hierarchy(axioms: DataFrame, direction: str = "up", direct: bool = Fal
 EQUIVALENT_CLASSES_SQL = CLASS_ANCESTORS_SQL.replace(
     """SELECT r.s AS class, r.d AS ancestor,
   (EXISTS (SELECT 1 FROM e WHERE e.s = r.s AND e.d = r.d)
-   AND NOT EXISTS (SELECT 1 FROM r r1 JOIN r r2 ON r1.d = r2.s
+   AND NOT EXISTS (SELECT 1 FROM e r1 JOIN e r2 ON r1.d = r2.s
                    WHERE r1.s = r.s AND r2.d = r.d AND r1.d <> r.s AND r1.d <> r.d)) AS direct
 FROM r""",
     """SELECT x.s AS class, x.d AS other FROM r x JOIN r y ON x.s = y.d AND x.d = y.s WHERE x.s <> x.d""",

@@ -150,7 +150,8 @@ def concept_lookup_job(spark: SparkSession, data_dir: str, k: int = 10, out_dir:
     save_table(reply_report(replies), f"{root}/report")
     edges = reply_edges(replies)
     best = edges.groupBy("probe", "start", "rel", "end").agg(
-        F.min_by("surface_text", F.struct(-F.col("weight"), F.col("surface_text"))).alias("surface_text"),
+        F.min_by("surface_text", F.struct(
+            F.col("weight").isNull(), -F.col("weight"), F.col("surface_text").isNull(), F.col("surface_text"))).alias("surface_text"),
         F.max("weight").alias("weight"))
     order = [F.col("weight").desc_nulls_last(), F.col("start"), F.col("rel"), F.col("end")]
     ranked = top_k(best, k, order, ["probe"])

@@ -320,8 +320,8 @@ def ontology_question_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """(q_id, subject, answer): graph answers, the question's first word replaced by the subject.
 
     Object-property links are answered from the inferred fact closure; when
-    an object-property link finds nothing, the data facts of any property
-    with that value answer instead.
+    an object-property link finds nothing, data facts with that value answer
+    instead, if the question names their property.
     """
     from wordloom.plans.knowledge_graph import fact_closure
 
@@ -336,9 +336,10 @@ def ontology_question_job(spark: SparkSession, data_dir: str) -> DataFrame:
     by_obj = links.filter(F.col("kind") == "Obj").join(closed, ["property", "value"]).select("q_id", "subject")
     by_data = links.filter(F.col("kind") == "Data").join(data, ["property", "value"]).select("q_id", "subject")
     unanswered = links.filter(F.col("kind") == "Obj").join(by_obj, "q_id", "left_anti")
-    fallback = unanswered.join(data.select("subject", "value"), "value").select("q_id", "subject")
-    answers = by_obj.unionByName(by_data).unionByName(fallback).distinct()
     words = questions.select("q_id", F.split(question_key(F.col("question")), " ").alias("w"))
+    fallback = unanswered.select("q_id", "value").join(data, "value").join(words, "q_id").filter(
+        F.array_contains("w", F.lower("property"))).select("q_id", "subject")
+    answers = by_obj.unionByName(by_data).unionByName(fallback).distinct()
     out = answers.join(words, "q_id").select(
         "q_id", "subject", F.concat_ws(" ", F.col("subject"), F.array_join(F.slice("w", 2, F.size("w")), " ")).alias("answer"))
     return out

@@ -66,12 +66,24 @@ def _result(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return current if current is not None else spark.createDataFrame([], schema)
 
 
+# ------------------------------------------------------------------ UTC times
+
+def _utc_hour(column: str):
+    """The start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(column) / 3_600_000_000) * 3_600_000_000)
+
+
+def _utc_day(column: str):
+    """The UTC date, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(column) / 86_400_000_000).cast("int"))
+
+
 # --------------------------------------------------------------- route counts
 
 def route_counts_hourly(questions: DataFrame) -> DataFrame:
     """(window_start, route, n) per hour of asking; valid for streams and tables."""
     routed = questions.filter(F.col("question").isNotNull()).select(
-        F.date_trunc("hour", "asked_at").alias("window_start"), route_expr(F.col("question")).alias("route"))
+        _utc_hour("asked_at").alias("window_start"), route_expr(F.col("question")).alias("route"))
     return routed.groupBy("window_start", "route").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -122,8 +134,8 @@ def stream_subject_first_seen(spark: SparkSession, data_dir: str, out_dir: str |
 
 def group_activity_daily(corpus: DataFrame) -> DataFrame:
     days = corpus.select(
-        F.to_date(F.col("added_at")).alias("day"), label_of_path("path").alias("label"),
-        F.coalesce(F.size(whitespace_words("body")), F.lit(0)).cast("long").alias("w"))
+        _utc_day("added_at").alias("day"), label_of_path("path").alias("label"),
+        F.coalesce(F.array_size(whitespace_words("body")), F.lit(0)).cast("long").alias("w"))
     return days.groupBy("day", "label").agg(F.count(F.lit(1)).alias("messages"), F.sum("w").alias("words"))
 
 
