@@ -198,3 +198,33 @@ def related_synsets(words: DataFrame, senses: DataFrame, hypernyms: DataFrame, d
     asked = words.select(F.lower("word").alias("word")).distinct().join(own, "word")
     return asked.join(anc, asked["synset_id"] == anc["synset"]).select(
         "word", "synset_id", F.col("ancestor").alias("related"), "hops")
+
+
+RELATED_WORDS_SQL = """
+WITH s AS (SELECT DISTINCT lower(word) AS word, pos, synset_id FROM senses WHERE word IS NOT NULL AND synset_id IS NOT NULL),
+n AS (SELECT word, pos, count(DISTINCT synset_id) AS c FROM s WHERE pos IS NOT NULL GROUP BY ALL),
+b AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY word
+  ORDER BY c DESC, coalesce(list_position(['n', 'v', 'a', 'r'], pos), 5), pos) = 1),
+own AS (SELECT s.word, s.synset_id FROM s JOIN b USING (word, pos)),
+l AS (SELECT child AS f, parent AS t, 'hypernym' AS relation FROM hypernyms UNION SELECT parent, child, 'hyponym' FROM hypernyms)
+SELECT DISTINCT own.word, relation, s.word AS related
+FROM own JOIN l ON own.synset_id = l.f JOIN s ON s.synset_id = l.t WHERE own.word <> s.word
+"""
+
+
+def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, relation, related): words one is-a link above (hypernym) or below (hyponym) each word.
+
+    Only the word's senses of its commonest part of speech count.
+    """
+    senses = read_table(spark, data_dir, "senses").select(F.lower("word").alias("word"), "pos", "synset_id").dropna(
+        subset=["word", "synset_id"]).distinct()
+    place = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, POS_ORDER)), F.col("pos")), F.lit(0)), F.lit(len(POS_ORDER) + 1))
+    best = senses.filter("pos IS NOT NULL").groupBy("word", "pos").agg(F.count(F.lit(1)).alias("n")).groupBy("word").agg(
+        F.min(F.struct(-F.col("n"), place, "pos")).alias("b")).select("word", "b.pos")
+    own = senses.join(best, ["word", "pos"]).select("word", F.col("synset_id").alias("start"))
+    links = read_table(spark, data_dir, "hypernyms").distinct()
+    steps = links.select(F.col("child").alias("start"), F.lit("hypernym").alias("relation"), F.col("parent").alias("synset_id")).union(
+        links.select("parent", F.lit("hyponym"), "child"))
+    near = own.join(steps, "start").join(senses.select("synset_id", F.col("word").alias("related")).distinct(), "synset_id")
+    return near.filter("word != related").select("word", "relation", "related").distinct()

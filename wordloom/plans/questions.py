@@ -61,6 +61,29 @@ def answer_faq(questions: DataFrame, faq: DataFrame) -> DataFrame:
     return asked.join(stored, "_k", "left").select("q_id", "answer")
 
 
+STORED_ANSWERS_SQL = """
+SELECT q_id, min(answer_id) AS answer_id, answer
+FROM questions q JOIN stored_answers s ON lower(q.question) = lower(s.question)
+WHERE answer IS NOT NULL GROUP BY q_id, answer
+"""
+
+
+def stored_answers_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(q_id, answer_id, answer): all different stored answers to each question.
+
+    Also writes the lower-cased questions without an answer, and how often each
+    was asked, to the folder ``unanswered``.  Questions are grouped by text
+    before they meet the answers, so a popular one is looked up once.
+    """
+    root = out_dir or work_path(spark, "stored_answers")
+    asked = read_table(spark, data_dir, "questions").filter("question IS NOT NULL").select("q_id", F.lower("question").alias("key"))
+    answers = read_table(spark, data_dir, "stored_answers").filter("question IS NOT NULL AND answer IS NOT NULL")
+    answers = answers.groupBy(F.lower("question").alias("key"), "answer").agg(F.min("answer_id").alias("answer_id"))
+    texts = asked.groupBy("key").agg(F.count(F.lit(1)).alias("times"))
+    save_table(texts.join(answers, "key", "left_anti").select(F.col("key").alias("question"), "times"), f"{root}/unanswered")
+    return save_table(asked.join(answers, "key").select("q_id", "answer_id", "answer"), f"{root}/answers")
+
+
 def route_expr(question):
     words = upper_letter_words(question)
     expr = None
