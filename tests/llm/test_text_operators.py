@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -135,8 +136,6 @@ def test_misspelled_insults_are_toxic():
     plain = lambda: [draw.choice("stone river table garden window letter morning copper".split()) for _ in range(60)]
     insulted = lambda word: " ".join([*plain()[:30], word, *plain()[:30]])
     examples = [" ".join(plain()) for _ in range(150)] + [insulted(draw.choice(["blorkhead", "blorkheads", "blorkhed"])) for _ in range(150)]
-    import numpy as np
-
     model = toxicity.learn(pa.array(examples), np.arange(300) >= 150)
     scores = toxicity.scores_of(
         pa.array([insulted("blorkheaad"), insulted("blorkheadz"), " ".join(plain()), None, ""]), model.margins(), float(model.bias[1] - model.bias[0])

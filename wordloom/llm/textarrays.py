@@ -105,7 +105,3 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = np.flatnonzero(stops) + 1
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
-
-def per_row(rows: np.ndarray, weights: np.ndarray | None, n: int) -> np.ndarray:
-    """Sum of the weights (or the count) for each of ``n`` rows."""
-    return np.bincount(rows, weights, minlength=n)

@@ -27,7 +27,7 @@ from wordloom.llm.textarrays import byte_view, lower_ascii, pieces
 from wordloom.sources.tables import table_path
 
 # Labelled texts of each class that the model learns from, at most (in expectation).
-TEXTS_PER_CLASS = 3_000
+TEXTS_PER_CLASS = 2_000
 FOLDS, HELD_OUT = 5, 0
 WINDOW_WORDS = 12
 ORDERS = (3, 4, 5)
