@@ -14,7 +14,10 @@ sampled, about one position in thirty-five.
 1. Name each sample by its seed word, and hash its context: all strings that it
    stands for.  A sample whose name is unique repeats nothing.
 2. Equal contexts repeat as a whole, except the first.
-3. Where one name has several contexts, compare their strings one by one.
+3. Where one name has several contexts, name their strings anew by a longer word
+   around the sampled place, which hardly repeats by chance.  Equal runs of
+   strings repeat as a whole again; where one longer name has several runs,
+   compare the strings of the first of each one by one.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ from wordloom.sources.tables import table_path
 
 LENGTH = 100
 SEED = 32
+# Each string holds this many bytes more on one side of its seed word at least.
+REACH = (LENGTH - SEED) // 2
 _SECTION = 1 << 20
+# Contexts named anew at once.
+_CONTEXTS = 10_000
 # Samples that a task gathers before it hands them on.
 _GATHERED = 1_000_000
 
@@ -167,17 +174,51 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(string, id, start) for each string of the listed contexts of each text."""
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, run, id, first, last, bytes): the strings of each listed context, parted by the side on which they reach farther.
+
+    All strings of a part hold the seed word and the ``REACH`` bytes on that
+    side of it; ``word`` is the hash of both, ``run`` that of all bytes.  Strings
+    of parts with different words differ.
+    """
+    window = np.arange(LENGTH - SEED + 1)
     for batch in batches:
         for row in range(len(batch)):
             data, _ = byte_view(batch.column("text").slice(row, 1))
             sums = prefix_codes(data)
-            spans = np.array([(x["first"], x["last"]) for x in batch.column("spans")[row].as_py()], np.int64)
-            starts = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in spans]))
-            hashes = pa.array(span_hashes(sums, starts, starts + LENGTH).view(np.int64))
-            ids = pa.array(np.full(len(starts), batch.column("id")[row].as_py()))
-            yield pa.RecordBatch.from_arrays([hashes, ids, pa.array(starts, pa.int32())], ["string", "id", "start"])
+            spans = batch.column("spans")[row].values
+            for k in range(0, len(spans), _CONTEXTS):
+                firsts, lasts = (np.asarray(spans.field(c)[k : k + _CONTEXTS]).astype(np.int64) for c in ("first", "last"))
+                words = firsts[:, None] + window
+                places = firsts + (span_hashes(sums, words, words + SEED) & ~np.uint64(_SECTION - 1)).argmin(axis=1)
+                before = places - REACH
+                begins = np.concatenate([firsts, np.maximum(firsts, before + 1)])
+                ends = np.concatenate([np.minimum(lasts, before), lasts]) + LENGTH
+                held = np.concatenate([before, places])
+                some = begins + LENGTH <= ends
+                begins, ends, held = begins[some], ends[some], held[some]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(span_hashes(sums, held, held + SEED + REACH).view(np.int64)), pa.array(span_hashes(sums, begins, ends).view(np.int64)),
+                    pa.array(np.full(len(begins), batch.column("id")[row].as_py())), pa.array(begins, pa.int32()), pa.array(ends - LENGTH, pa.int32()),
+                    pa.array([data[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()),
+                ], ["word", "run", "id", "first", "last", "bytes"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(string, id, start) for each string of each part."""
+    for batch in batches:
+        for start, stop in pieces(batch.column("bytes")):
+            part = batch.slice(start, stop - start)
+            data, offsets = byte_view(part.column("bytes"))
+            counts = np.diff(offsets) - LENGTH + 1
+            rows = np.repeat(np.arange(len(part)), counts)
+            turn = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+            begins = offsets[rows] + turn
+            hashes = span_hashes(prefix_codes(data), begins, begins + LENGTH)
+            starts = np.asarray(part.column("first"))[rows] + turn
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(rows)), pa.array(starts, pa.int32())], ["string", "id", "start"]
+            )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +260,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     span = F.struct("first", "last")
     unsure = found.filter(~F.col("again")).groupBy("id").agg(F.collect_list(span).alias("spans"))
-    strings = _stored(texts.join(unsure, "id").mapInArrow(_strings, "string long, id long, start int"), "strings")
+    parts = _stored(texts.join(unsure, "id").mapInArrow(_parts, "word long, run long, id long, first int, last int, bytes binary"), "parts")
+    runs = _stored(parts.groupBy("word", "run").agg(F.min(F.struct("id", "first")).alias("one"), F.count(F.lit(1)).alias("n")), "runs")
+    one = F.struct("id", "first")
+    repeated = parts.join(runs.filter("n > 1"), ["word", "run"]).filter(one != F.col("one")).select("id", "first", "last")
+    several = runs.groupBy("word").count().filter("count > 1")
+    compared = runs.join(several, "word", "left_semi").select("one.id", "one.first", "word", "run")
+    strings = parts.join(compared, ["id", "first", "word", "run"], "left_semi").mapInArrow(_strings, "string long, id long, start int")
+    strings = _stored(strings, "strings")
     earliest = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("one"), F.count(F.lit(1)).alias("n"))
     later = strings.join(earliest.filter("n > 1"), "string").filter("id != one.id or start != one.start")
     later = later.select("id", F.col("start").alias("first"), F.col("start").alias("last"))
-    spans = found.filter("again").select("id", "first", "last").union(later).groupBy("id").agg(F.collect_list(span).alias("spans"))
+    spans = found.filter("again").select("id", "first", "last").union(repeated).union(later).groupBy("id").agg(F.collect_list(span).alias("spans"))
 
     cut = texts.join(spans, "id", "left").select("id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
         _cut, "id long, n_removed long, n_spans long, kept binary"

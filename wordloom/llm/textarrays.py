@@ -39,12 +39,12 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets) of a string array; a null text has no bytes."""
+    """(bytes, offsets) of a string or binary array; a null text has no bytes."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"")
     _, offsets, data = texts.buffers()
     if len(texts) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
