@@ -10,8 +10,8 @@ not depend on its length, only the ceiling under which they are looked for.
 
 Texts that share a band of coordinates are candidates.  Equal texts are first
 reduced to one.  In each band's group every text is compared with one member,
-so a group of any size gives no more pairs than it has members; the texts of a
-group that are still in different classes are then compared directly, so no link
+the one that shares most groups with others, so a group of any size gives no more
+pairs than it has members; the texts of a group that are still in different classes are then compared directly, so no link
 between different texts is lost to that shortcut.
 """
 
@@ -35,6 +35,8 @@ BANDS, BAND_SIZE = 24, 6
 COORDINATES = BANDS * BAND_SIZE
 # Expected darts of a text: enough to reach all coordinates of 49 texts in 50; a band with a gap is left out.
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
+# Texts of one side of a cell in which a group's classes are compared.
+BLOCK = 256
 # Heights at which the strips are cut; above 1 every unit is a cell.
 _LOW_CELLS = (0.0, 1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -167,9 +169,12 @@ def near_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         signed.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
         .select("id", F.posexplode("bands").alias("band", "value")).filter("value != 0").distinct()
     )
-    center = F.min_by("id", F.xxhash64("id", "band")).alias("center")
-    groups = members.groupBy("band", "value").agg(center, F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = cut_lineage(members.join(groups, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), "id", "center"))
+    sizes = members.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = cut_lineage(members.join(sizes, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), "id", "size"))
+    # The member that meets most others is the likeliest to be near them all: copies often differ more from each other than from their source.
+    met = members.join(members.groupBy("id").agg(F.sum("size").alias("met")), "id")
+    centers = met.groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("center"))
+    members = cut_lineage(members.join(centers, "bucket").select("bucket", "id", "center"))
     stars = cut_lineage(
         members.filter("id != center").select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b"))
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
@@ -190,8 +195,8 @@ def near_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     apart = _between_classes(stars.join(likeliest, ["a", "b"], "left_anti"), classes)
     links = links.union(linked(apart))
     classes = cut_lineage(components(links).toDF("id", "class"))
-    rest = _rest_of_groups(members, classes).join(stars, ["a", "b"], "left_anti")
-    links = links.union(linked(rest))
+    cells = _cells(members, classes).join(needed, "id").groupBy("bucket", "row", "column")
+    links = links.union(cut_lineage(cells.applyInArrow(_across, "a long, b long")))
     classes = components(links).toDF("id", "class")
     group = F.coalesce("class", "id")
     every = docs.select(F.col(id_col).alias("id")).distinct()
@@ -207,15 +212,46 @@ def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
 
 
-def _rest_of_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no class; the members of its main class are not paired with each other."""
+def _cells(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(bucket, row, column, id, class, minor): blocks in which all members of a bucket's smaller classes meet all its members.
+
+    A cell holds at most about two blocks of texts, so a bucket of any size
+    spreads over many tasks, and its texts are copied once for each block, not
+    once for each pair.
+    """
     placed = members.join(classes, "id", "left").select("bucket", "id", F.coalesce("class", "id").alias("class"))
     sizes = placed.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("most"), F.count(F.lit(1)).alias("classes"))
-    placed = cut_lineage(placed.join(mixed.filter("classes > 1").select("bucket", F.col("most.class").alias("main")), "bucket"))
-    others = placed.filter("class != main").select("bucket", F.col("id").alias("x"), F.col("class").alias("class_x"))
-    pairs = others.join(placed, "bucket").filter("class != class_x")
-    return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    mixed = sizes.groupBy("bucket").agg(
+        F.max(F.struct("n", "class")).alias("most"), F.count(F.lit(1)).alias("classes"), F.sum("n").alias("all")
+    ).filter("classes > 1")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("long")
+    mixed = mixed.select("bucket", F.col("most.class").alias("main"), blocks(F.col("all") - F.col("most.n")).alias("rows"), blocks(F.col("all")).alias("columns"))
+    placed = cut_lineage(placed.join(mixed, "bucket"))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    minor = placed.filter("class != main").select("bucket", own("rows").alias("row"), every("columns").alias("column"), "id", "class", F.lit(True).alias("minor"))
+    return minor.union(placed.select("bucket", every("rows").alias("row"), own("columns").alias("column"), "id", "class", F.lit(False).alias("minor")))
+
+
+def _across(cell: pa.Table) -> pa.Table:
+    """(a, b): the links of a cell between a text of a smaller class and one of another class."""
+    ids, classes, minor = (np.asarray(cell[c]) for c in ("id", "class", "minor"))
+    texts = cell["text"].combine_chunks()
+    bags = [np.zeros(0, np.uint64)] * len(texts)
+    for start, stop in pieces(texts):
+        units, rows = shingle_units(texts.slice(start, stop - start))
+        bags[start:stop] = np.split(units, np.searchsorted(rows, np.arange(1, stop - start)))
+    sizes = np.array([len(x) for x in bags])
+    others = np.flatnonzero(~minor)
+    units, rows = np.concatenate([np.zeros(0, np.uint64), *(bags[k] for k in others)]), np.repeat(np.arange(len(others)), sizes[others])
+    found = [(np.zeros(0, np.int64),) * 2]
+    for k in np.flatnonzero(minor):
+        own = np.sort(bags[k])
+        hit = own[np.searchsorted(own, units).clip(max=len(own) - 1)] == units
+        common = np.bincount(rows[hit], minlength=len(others))
+        linked = others[(classes[others] != classes[k]) & (common >= SIMILARITY * (sizes[k] + sizes[others] - common))]
+        found.append((np.full(len(linked), ids[k]), ids[linked]))
+    return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], ["a", "b"])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
