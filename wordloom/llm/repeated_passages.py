@@ -170,7 +170,7 @@ def _settled(rows: pa.Table) -> pa.Table:
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read again; smaller there than a checkpoint."""
     path = work_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -268,8 +268,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     compared = runs.join(several, "word", "left_semi").select("one.id", "one.first", "word", "run")
     strings = parts.join(compared, ["id", "first", "word", "run"], "left_semi").mapInArrow(_strings, "string long, id long, start int")
     strings = _stored(strings, "strings")
-    earliest = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("one"), F.count(F.lit(1)).alias("n"))
-    later = strings.join(earliest.filter("n > 1"), "string").filter("id != one.id or start != one.start")
+    earliest = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("one"))
+    later = strings.join(earliest, "string").filter("id != one.id or start != one.start")
     later = later.select("id", F.col("start").alias("first"), F.col("start").alias("last"))
     spans = found.filter("again").select("id", "first", "last").union(repeated).union(later).groupBy("id").agg(F.collect_list(span).alias("spans"))
 
