@@ -18,6 +18,15 @@ def test_triples_from_made_up_sentences(spark):
     assert all(r[0] != 2 for r in got)
 
 
+def test_long_phrases_are_whole(spark):
+    # Made-up sentences with ends of more than three words, and a clause mark right after the predicate.
+    rows = [(1, 0, "Last year, the old man from the north coast works for a small firm of boat builders; it pays."),
+            (1, 1, "As it is, we all stay here.")]
+    df = spark.createDataFrame(rows, "doc_id long, sent_id int, sentence string")
+    got = {(r.sent_id, r.subject, r.predicate, r.object) for r in an.extract_triples(df).collect()}
+    assert got == {(0, "the old man from the north coast", "works for", "a small firm of boat builders"), (1, "As it", "is", "")}
+
+
 def test_sentiment_of_longest_sentence(spark):
     # Made-up messages: the longest sentence decides the class.
     rows = [(1, "Subject: x\n\nIt was a good and great and excellent day for all of us here. Bad."),

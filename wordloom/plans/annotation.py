@@ -83,33 +83,36 @@ def _joined_words(words):
     return F.array_join(F.filter(stripped, lambda x: x != ""), " ")
 
 
-def extract_triples(sentences: DataFrame, relations: list[str] = RELATIONS, span: int = 3) -> DataFrame:
+def extract_triples(sentences: DataFrame, relations: list[str] = RELATIONS) -> DataFrame:
     """(doc_id, sent_id, subject, predicate, object, confidence) from sentences.
 
     A predicate is the longest relation phrase starting at a word; the
-    subject is up to ``span`` words before it and the object up to ``span``
-    words after it, both stopping at a clause mark (comma, semicolon,
-    colon).  Confidence falls with the length of the two ends.
+    subject is all words before it and the object all words after it, both
+    up to a clause mark (comma, semicolon, colon) or the end of the
+    sentence.  Confidence falls with the length of the two ends.
     """
-    spark = sentences.sparkSession
-    rel = spark.createDataFrame([(r, len(r.split(" "))) for r in relations], "predicate string, n int")
+    sizes = range(1, max(len(r.split(" ")) for r in relations) + 1)
     w = sentences.select("doc_id", "sent_id", whitespace_words("sentence").alias("w"))
     w = w.withColumn("c", F.transform("w", lambda x: F.lower(F.regexp_replace(x, _STRIP, ""))))
-    at = w.select("doc_id", "sent_id", "w", "c", F.posexplode("c").alias("i", "_first"))
-    grams = [at.select("doc_id", "sent_id", "w", "i", F.array_join(F.slice("c", F.col("i") + 1, F.lit(n)), " ").alias("predicate"),
-                       F.lit(n).alias("n"), (F.col("i") + n <= F.size("c")).alias("_ok")).filter("_ok").drop("_ok")
-             for n in range(1, 4)]
-    hits = grams[0].unionByName(grams[1]).unionByName(grams[2]).join(F.broadcast(rel), ["predicate", "n"])
-    best = hits.groupBy("doc_id", "sent_id", "i").agg(F.max_by(F.struct("predicate", "n", "w"), F.col("n")).alias("b"))
-    best = best.select("doc_id", "sent_id", "i", "b.predicate", "b.n", "b.w")
-    before = F.slice("w", F.greatest(F.lit(1), F.col("i") - span + 1), F.least(F.lit(span), F.col("i")))
-    cut = F.array_position(F.reverse(F.transform(before, lambda x: x.rlike(_PUNCT_END))), True)
-    subj = F.when(cut > 0, F.slice(before, F.size(before) - cut + 2, F.lit(span))).otherwise(before)
-    after = F.slice("w", F.col("i") + F.col("n") + 1, F.lit(span))
-    stop = F.array_position(F.transform(after, lambda x: x.rlike(_PUNCT_END)), True)
-    obj = F.when(stop > 0, F.slice(after, 1, stop)).otherwise(after)
-    out = best.where(F.col("i") > 0).select("doc_id", "sent_id", _joined_words(subj).alias("subject"), "predicate",
-                                            _joined_words(obj).alias("object"))
+    w = w.withColumn("marks", F.transform("w", lambda x: x.rlike(_PUNCT_END)))
+
+    def phrase(i):
+        """The longest relation phrase that starts after ``i`` words, or null."""
+        grams = [F.array_join(F.slice("c", i + 1, F.lit(n)), " ") for n in reversed(sizes)]
+        return F.coalesce(*(F.when(g.isin(relations), g) for g in grams))
+
+    def triple(hit):
+        i, n = hit["i"], F.size(F.split(hit["predicate"], " "))
+        # Words since the last clause mark before the predicate, and up to the next one from its last word on.
+        back = F.array_position(F.reverse(F.slice("marks", F.lit(1), i)), True).cast("int")
+        ahead = F.array_position(F.slice("marks", i + n, F.size("w")), True).cast("int")
+        subj = F.when(back > 0, F.slice("w", i - back + 2, back - 1)).otherwise(F.slice("w", F.lit(1), i))
+        obj = F.slice("w", i + n + 1, F.when(ahead > 0, ahead - 1).otherwise(F.size("w")))
+        return F.struct(_joined_words(subj).alias("subject"), hit["predicate"].alias("predicate"), _joined_words(obj).alias("object"))
+
+    starts = F.transform("c", lambda _, i: F.struct(i.alias("i"), phrase(i).alias("predicate")))
+    w = w.withColumn("hits", F.filter(starts, lambda hit: (hit["i"] > 0) & hit["predicate"].isNotNull()))
+    out = w.select("doc_id", "sent_id", F.inline(F.transform("hits", triple)))
     out = out.filter(F.col("subject") != "")
     ends = F.size(F.split("subject", " ")) + F.when(F.col("object") == "", 0).otherwise(F.size(F.split("object", " ")))
     return out.withColumn("confidence", F.round(1.0 / (1.0 + 0.1 * ends), 3))
