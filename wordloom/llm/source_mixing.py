@@ -77,11 +77,15 @@ def _rate(steps: list[np.ndarray]) -> Column:
     return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - pull(step)))
 
 
-def mixing_rates(shares: DataFrame, labels: list[str], targets: dict[str, float], budget: float | None = None) -> DataFrame:
+def mixing_rates(
+    shares: DataFrame, labels: list[str], targets: dict[str, float], budget: float | None = None, whole: str | None = None
+) -> DataFrame:
     """Add ``rate``: how often each document should be drawn on average.
 
     ``budget`` is the number of tokens wanted; by default as many as the
     targets allow without drawing the documents of a domain more than once.
+    ``whole`` names a domain to take whole instead: the budget follows from its
+    tokens, and a domain too scarce for its own target is taken whole as well.
     A domain without a target gets none of the tokens.  Documents without
     words keep the rate that their probabilities give them.
     """
@@ -91,12 +95,20 @@ def mixing_rates(shares: DataFrame, labels: list[str], targets: dict[str, float]
     if not totals.sum() or not wanted.sum():
         return shares.withColumn("rate", F.lit(1.0))
     wanted = wanted / wanted.sum()
-    budget = budget or min(t / w for t, w in zip(totals, wanted, strict=True) if w > 0)
+    if whole is None:
+        budget = budget or min(t / w for t, w in zip(totals, wanted, strict=True) if w > 0)
+        goal = budget * wanted
+    elif whole in labels and wanted[labels.index(whole)] > 0:
+        k = labels.index(whole)
+        goal = np.minimum(totals, totals[k] / wanted[k] * wanted)
+    else:
+        # Nothing sets a budget, so every domain with a target stays as it is.
+        goal = np.where(wanted > 0, totals, 0.0)
     scale = np.maximum(totals, 1.0)
     steps: list[np.ndarray] = []
     reached, error, first = totals, np.inf, None
     while True:
-        gap = reached - budget * wanted
+        gap = reached - goal
         before, error = error, float((gap**2 / scale).sum())
         first = error if first is None else first
         if before - error <= PROGRESS * first:
@@ -106,14 +118,17 @@ def mixing_rates(shares: DataFrame, labels: list[str], targets: dict[str, float]
     return shares.withColumn("rate", _rate(steps))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """(doc_id, n_tokens, domain shares by name, rate) for each row of ``docs``; without labels all rates are 1."""
+def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, whole: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, domain shares by name, rate) for each row of ``docs``; without labels all rates are 1.
+
+    ``whole`` names a domain whose documents are all wanted, as in ``mixing_rates``.
+    """
     model = learn_domains(docs, labels)
     if model is None:
         return docs.select("doc_id", F.lit(None).cast("long").alias("n_tokens"), F.lit(1.0).alias("rate"))
     shares = cut_lineage(domain_shares(docs, model))
     named = [F.col("shares")[k].alias(f"share_{x}") for k, x in enumerate(model.labels)]
-    return mixing_rates(shares, model.labels, targets).select(F.col("id").alias("doc_id"), "n_tokens", *named, "rate")
+    return mixing_rates(shares, model.labels, targets, whole=whole).select(F.col("id").alias("doc_id"), "n_tokens", *named, "rate")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
