@@ -39,8 +39,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn by their mixing rates, each once at most; the draw follows from the id.  Good documents are all wanted."""
-    labels = source_mixing.quality_domains(spark.read.parquet(table_path(sf_dir, "labels")))
+    """Documents drawn by their mixing rates, each once at most; the draw follows from the id.
+
+    Good documents are all wanted.  Toxic ones were dropped before, so only
+    the other domains are learned, each weighted by its documents still here.
+    """
+    labels = source_mixing.quality_domains(spark.read.parquet(table_path(sf_dir, "labels"))).filter("domain != 'toxic'")
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     rates = source_mixing.mix_documents(docs, labels, whole="good").groupBy("doc_id").agg(F.max("rate").alias("_rate"))
     place = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1000)) / 1000
     left_out = rates.filter(F.round("_rate", 2) <= place).select("doc_id")

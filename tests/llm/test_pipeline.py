@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from wordloom.llm import source_mixing
 
 GOOD = "stone river garden window letter morning copper meadow".split()
 PLAIN = "zxq vvk qqj xzz kjx wqv jjq xkw".split()
@@ -29,10 +30,11 @@ def made_up(spark, kinds: list[list[str]]):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
-@pytest.mark.parametrize("n_plain", [1, 3])
+@pytest.mark.parametrize("n_plain", [0, 1, 3])
 def test_good_documents_stay_however_few_are_plain(spark, labelled, n_plain):
     docs = made_up(spark, [GOOD] * 300 + [PLAIN] * n_plain)
-    folder = labelled([(i, int(i < 300), 0) for i in range(300 + n_plain)])
+    # The last label is of a document that is not among the texts.
+    folder = labelled([(i, int(i < 300), 0) for i in range(300 + n_plain)] + [(999, 0, 0)])
     assert corpus_pipeline.mix_sources(spark, docs, folder).count() == 300 + n_plain
 
 
@@ -40,3 +42,14 @@ def test_plain_documents_are_thinned_to_their_share(spark, labelled):
     docs = made_up(spark, [GOOD] * 300 + [PLAIN] * 300)
     kept = {r[0] for r in corpus_pipeline.mix_sources(spark, docs, labelled([(i, int(i < 300), 0) for i in range(600)])).collect()}
     assert kept >= set(range(300)) and 1 <= len(kept) - 300 <= 30
+
+
+def test_no_text_is_mixed_as_toxic(spark, labelled, monkeypatch):
+    """A removed domain has no share, even if a few of its texts were missed."""
+    learned = []
+    fit = source_mixing.fit
+    monkeypatch.setattr(source_mixing, "fit", lambda *a: learned.append(a[-1]) or fit(*a))
+    docs = made_up(spark, [GOOD] * 90 + [PLAIN] * 10)
+    folder = labelled([(i, int(i < 90), int(i == 5)) for i in range(100)] + [(i, 0, 1) for i in range(100, 150)])
+    corpus_pipeline.mix_sources(spark, docs, folder).collect()
+    assert learned == [{"good": 89, "plain": 10}]
