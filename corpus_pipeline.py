@@ -53,8 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, tokens) of each document."""
-    return bpe.encode(docs, bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)))
+    """(doc_id, tokens, text) of each document, the text decoded from its tokens."""
+    tokenizer = bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
 
 
 STAGES = [
@@ -67,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents; returns the tokens of those that stay."""
+    """Apply all stages to the stored documents; returns the tokens of those that stay, and the texts decoded from them."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         path = work_path(spark, name.replace(" ", "-"))
