@@ -1,231 +1,261 @@
 """Language-model scores of texts from a probabilistic suffix tree.
 
-The probability of a word is that of its symbol after the symbols before it,
-times that of the word among those with its symbol.  The most frequent words
-are symbols of their own; the others share one for each class of word endings.
-
-The tree holds contexts of up to three symbols.  A context is kept only if what
-follows it diverges enough from what follows its shorter suffix, and its
-distribution is smoothed towards that suffix's.  A symbol is scored in the state
-of the longest kept suffix.  Contexts must hold a given share of all tokens,
-which bounds the tree, so it is broadcast.
-
-The counts of all words have no bound and stay distributed: each part of the
-texts asks the shards that own its words, once for each distinct word, and gets
-its answers back as arrays.
+The tree holds contexts of up to three words.  A context counts if the texts use
+it ``LEAST_COUNT`` times, however many texts there are, and is kept only if what
+follows it diverges enough from what follows its shorter suffix.  Its
+distribution is smoothed towards that suffix's.  A word is scored in the state of
+the longest kept context before it.
+
+The tree grows with the texts, so it stays distributed.  The texts are dealt into
+parts.  Each part asks the shards that own its word sequences how often all texts
+use them, once for each distinct sequence, and gets back what it cannot know
+itself.  Longer sequences are asked for only where the context is frequent.  As
+a sequence is the context of the word after it, its count serves twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.sampling import fold
-from wordloom.llm.textarrays import byte_view, lower_ascii, pieces, prefix_codes, span_hashes, word_spans
-from wordloom.session import cut_lineage, work_path
+from wordloom.llm.textarrays import byte_view, lower_ascii, mix, pieces, prefix_codes, span_hashes, word_spans
+from wordloom.session import bucketed_table, cut_lineage, drop_table, work_path
 from wordloom.sources.tables import table_path
 
 FOLDS, HELD_OUT = 7, 2
-SYMBOLS, CLASSES = 128, 32
-END = SYMBOLS - 1
 DEPTH = 3
-# A context of two or three symbols is looked at if it holds this share of all tokens.
-LEAST_SHARE = 2e-5
-# Gain in nats that a context must bring for each symbol seen after it.
+# A context counts if the learning texts use it so often.
+LEAST_COUNT = 5
+# Gain in nats that a context must bring over its shorter suffix, each word predicted from the others.
 DIVERGENCE = 2.0
-# Weight of the shorter suffix's distribution, in tokens.
-SMOOTHING = 8.0
-# Hash that stands for the end of a text among those of words.
+# The shorter suffix's distribution weighs as this power of a context's count; its different followers grow about so.
+SPREAD = 0.75
+# Hash that stands for the end of a text among those of words, and before its first word.
 _END_WORD = np.uint64(1)
-_GATHERED = 1_000_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_GATHERED = 2_000_000
+_PART_BYTES = 16 << 20
+_ASKED = "shard int, part long, keys binary, counts binary"
+_KNOWN = "part long, kept boolean, keys binary, counts binary"
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word hashes, ending classes, rows) with one end after the words of each text."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(word hashes, rows) with one end after the words of each text."""
     data, offsets = byte_view(texts)
     data = lower_ascii(data)
     starts, ends, rows = word_spans(data, offsets)
     words = span_hashes(prefix_codes(data), starts, ends)
-    before = np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)] if len(data) else 0, 0).astype(np.int64)
-    classes = (31 * before + data[ends - 1] if len(data) else before) % CLASSES
     places = np.cumsum(np.bincount(rows, minlength=len(texts)))
-    return (
-        np.insert(words, places, _END_WORD), np.insert(classes, places, -1).astype(np.int64),
-        np.insert(rows, places, np.arange(len(texts))),
-    )
+    return np.insert(words, places, _END_WORD), np.insert(rows, places, np.arange(len(texts)))
+
+
+class Lookup:
+    """Values of 64-bit hashes; as these are spread evenly, their first bits tell about where each one stands."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        keys, first = np.unique(keys, return_index=True)
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
+        self.values = np.append(values[first], 0)
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.begins = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def of(self, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+        at = self.begins[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        return np.where(self.keys[at] == keys, self.values[at], default)
+
 
+def _before(values: np.ndarray, rows: np.ndarray, first) -> np.ndarray:
+    """The value of the token before each one; ``first`` for the first of each text."""
+    moved = np.full_like(values, first)
+    moved[1:] = np.where(rows[1:] == rows[:-1], values[:-1], moved[1:])
+    return moved
 
-@dataclass
-class SuffixTree:
-    """Kept contexts and, for each, the log10 probabilities of all symbols.
 
-    ``states`` has a sorted array of contexts and their rows in ``table`` for
-    each length; a context is written in base ``SYMBOLS``, its latest symbol last.
+def _token_runs(rows: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """(texts, words, rows, learns) for runs of a part's texts."""
+    for batch in rows.combine_chunks().to_batches():
+        for start, stop in pieces(batch.column("text")):
+            run = batch.slice(start, stop - start)
+            words, texts = tokens(run.column("text"))
+            yield run, words, texts, np.asarray(run.column("learns")).astype(bool)[texts]
+
+
+def _sequences(words: np.ndarray, texts: np.ndarray, learns: np.ndarray, known: Lookup, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(contexts, their counts, sequences, their counts) for each length of context from 0 to ``depth``.
+
+    A sequence is a context and the word after it.  Its count is 0 where the
+    context is too rare.  A sequence that nothing was told of occurs only here:
+    once if the text is learned from, else never.
     """
+    keys, counts = words, known.of(words, learns)
+    yield np.zeros_like(words), np.zeros_like(counts), keys, counts
+    begins = counts[words == _END_WORD].max(initial=0)
+    for length in range(1, depth + 1):
+        contexts = _before(keys, texts, _END_WORD if length == 1 else 0)
+        uses = _before(counts, texts, begins if length == 1 else 0)
+        keys, counts = mix(contexts * _ODD + words), np.zeros_like(uses)
+        some = np.flatnonzero(uses >= LEAST_COUNT)
+        counts[some] = known.of(keys[some], learns[some])
+        yield contexts, uses, keys, counts
 
-    frequent: np.ndarray
-    states: list[tuple[np.ndarray, np.ndarray]]
-    table: np.ndarray
-
-    def symbols(self, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        return symbols_of(self.frequent, words, classes)
-
-    def scores(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Log10 probability of each symbol of the texts that ``rows`` tells apart."""
-        state = np.zeros(len(symbols), np.int64)
-        for length, (known, at) in enumerate(self.states, 1):
-            codes = contexts(symbols, rows, length)
-            place = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
-            if len(known):
-                state = np.where(known[place] == codes, at[place], state)
-        return self.table[state, symbols]
-
-
-def symbols_of(frequent: np.ndarray, words: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """0 to CLASSES - 1 for ending classes, then the frequent words (sorted by hash), then the end."""
-    place = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
-    found = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
-    return np.where(classes < 0, END, np.where(found, CLASSES + place, classes))
-
-
-def contexts(symbols: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` symbols before each one as a number; before a text stand ends."""
-    codes = np.zeros(len(symbols), np.int64)
-    for k in range(length, 0, -1):
-        before = np.full(len(symbols), END)
-        if len(symbols) > k:
-            before[k:] = np.where(rows[k:] == rows[:-k], symbols[:-k], END)
-        codes = codes * SYMBOLS + before
-    return codes
-
-
-def _follower_counts(rows: DataFrame, frequent: np.ndarray, length: int, allowed: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, counts) of every symbol after every allowed context of that length."""
-    shared = rows.sparkSession.sparkContext.broadcast((frequent, allowed))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, allowed = shared.value
-        codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            for start, stop in pieces(batch.column(0)):
-                words, classes, texts = tokens(batch.column(0).slice(start, stop - start))
-                symbols = symbols_of(frequent, words, classes)
-                own = contexts(symbols, texts, length)
-                if allowed is not None:
-                    place = np.minimum(np.searchsorted(allowed, own), len(allowed) - 1)
-                    kept = allowed[place] == own
-                    own, symbols = own[kept], symbols[kept]
-                new, times = np.unique(own * SYMBOLS + symbols, return_counts=True)
-                codes, which = np.unique(np.concatenate([codes, new]), return_inverse=True)
-                counts = np.bincount(which, np.concatenate([counts, times]), len(codes)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
-
-    if allowed is not None and not len(allowed):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found = rows.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
-    return np.asarray(found["code"]), np.asarray(found["n"])
-
-
-def grow_tree(rows: DataFrame, frequent: np.ndarray) -> tuple[SuffixTree, np.ndarray]:
-    """Learn the tree from the texts of ``rows``; also the number of tokens of each symbol."""
-    codes, counts = _follower_counts(rows, frequent, 1, None)
-    totals = np.bincount(codes % SYMBOLS, counts, SYMBOLS)
-    root = (totals + 1 / SYMBOLS) / (totals.sum() + 1)
-    table, states = [root[None]], []
-    for length in range(1, DEPTH + 1):
-        if length > 1:
-            # A context and the symbol after it, seen often enough, are the contexts of the next length.
-            longer = codes[counts >= max(2.0, LEAST_SHARE * totals.sum())]
-            codes, counts = _follower_counts(rows, frequent, length, longer)
-        owners, which = np.unique(codes // SYMBOLS, return_inverse=True)
-        # The state of each context's shorter suffix: the longest kept one.
-        parent = _longest(states, owners)
-        everything = np.concatenate(table)
-        after = codes % SYMBOLS
-        sums = np.bincount(which, counts, len(owners))
-        lower = everything[parent[which], after]
-        smoothed = (counts + SMOOTHING * lower) / (sums[which] + SMOOTHING)
-        gain = np.bincount(which, counts * np.log(smoothed / lower), len(owners))
-        kept = np.flatnonzero(gain > DIVERGENCE * np.bincount(which, minlength=len(owners)))
-        own = SMOOTHING * everything[parent[kept]]
-        place = np.full(len(owners), -1)
-        place[kept] = np.arange(len(kept))
-        inside = place[which] >= 0
-        own[place[which][inside], after[inside]] += counts[inside]
-        table.append(own / (sums[kept] + SMOOTHING)[:, None])
-        states.append((owners[kept], len(everything) + np.arange(len(kept))))
-    return SuffixTree(frequent, states, np.log10(np.concatenate(table)).astype(np.float32)), totals
-
-
-def _longest(states: list[tuple[np.ndarray, np.ndarray]], codes: np.ndarray) -> np.ndarray:
-    """The row of the longest kept suffix of each context."""
-    found = np.zeros(len(codes), np.int64)
-    for length, (known, at) in enumerate(states, 1):
-        short = codes % SYMBOLS**length
-        if len(known):
-            place = np.minimum(np.searchsorted(known, short), len(known) - 1)
-            found = np.where(known[place] == short, at[place], found)
-    return found
+
+def _packed(part: int, shards: int, keys: np.ndarray, values: np.ndarray, first: int = 0) -> list[tuple]:
+    """Rows (shard, part, keys, values) of distinct keys, by the shard that owns each."""
+    shard = (keys % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    return [(first + k, part, keys[order[a:b]].tobytes(), values[order[a:b]].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
 
 
-def _words_by_shard(shards: int):
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(shard, part, words, counts): each distinct word of a part and how often its learning texts use it."""
-        waiting: dict[int, list] = {}
-
-        def flush(part: int) -> pa.RecordBatch:
-            words, weights = (np.concatenate(x) for x in zip(*waiting.pop(part), strict=True))
-            words, which = np.unique(words, return_inverse=True)
-            counts = np.bincount(which, weights, len(words)).astype(np.uint32)
-            shard = (words % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            rows = [(k, part, words[order[a:b]].tobytes(), counts[order[a:b]].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-            kinds = pa.int32(), pa.int32(), pa.binary(), pa.binary()
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["shard", "part", "words", "counts"])
-
-        for batch in batches:
-            parts = np.asarray(batch.column("part"))
-            for part in np.unique(parts).tolist():
-                own = batch.filter(pa.array(parts == part))
-                for start, stop in pieces(own.column("text")):
-                    words, _, rows = tokens(own.column("text").slice(start, stop - start))
-                    learns = np.asarray(own.column("learns").slice(start, stop - start)).astype(bool)
-                    waiting.setdefault(part, []).append((words, learns[rows]))
-                    if sum(len(x[0]) for x in waiting[part]) > _GATHERED:
-                        yield flush(part)
-        for part in list(waiting):
-            yield flush(part)
-
-    return gather
-
-
-def _words(column: pa.ChunkedArray, kind=np.uint64) -> np.ndarray:
+def _table(rows: list[tuple], names: str = "shard part keys counts") -> pa.Table:
+    kinds = {"shard": pa.int32(), "part": pa.int64(), "kept": pa.bool_(), "keys": pa.binary(), "counts": pa.binary()}
+    columns = zip(*rows, strict=True) if rows else [()] * len(names.split())
+    return pa.table({name: pa.array(x, kinds[name]) for name, x in zip(names.split(), columns, strict=True)})
+
+
+def _joined(column: pa.ChunkedArray, kind=np.uint64) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _answers(rows: pa.Table) -> pa.Table:
-    """For each row of a shard (part, words) the counts over all parts; one more row, of part -1, sums the shard up.
+def _lookups(known: pa.Table) -> tuple[Lookup, Lookup]:
+    """The counts that a part was told, and the contexts kept."""
+    told, kept = known.filter(pc.invert(known["kept"])), known.filter(known["kept"])
+    contexts = _joined(kept["keys"])
+    return Lookup(_joined(told["keys"]), _joined(told["counts"], np.int64)), Lookup(contexts, np.ones(len(contexts), np.int64))
+
+
+def _asks(shards: int, lengths: tuple[int, ...]) -> Callable[[pa.Table, pa.Table | None], pa.Table]:
+    """Ask for the sequences with contexts of these lengths, and tell how often the part's learning texts use them."""
+
+    def ask(rows: pa.Table, known: pa.Table | None = None) -> pa.Table:
+        part, found = rows["part"][0].as_py() if len(rows) else 0, []
+        waiting: dict[int, list] = {length: [] for length in lengths}
+        told = None if known is None else _lookups(known)[0]
+
+        def flush(length: int) -> None:
+            if waiting[length]:
+                keys, learns = (np.concatenate(x) for x in zip(*waiting[length], strict=True))
+                waiting[length].clear()
+                keys, which = np.unique(keys, return_inverse=True)
+                uses, all_uses = np.bincount(which, learns, len(keys)), np.bincount(which, minlength=len(keys))
+                # The last bit tells that a text not learned from asks too.
+                values = (2 * uses + (all_uses > uses)).astype(np.uint32)
+                found.extend(_packed(part, shards, keys, values, shards * min(length, 1)))
+
+        for _, words, texts, learns in _token_runs(rows):
+            if told is None:
+                asked = [(0, words, learns), (1, mix(_before(words, texts, _END_WORD) * _ODD + words), learns)]
+            else:
+                (length,) = lengths
+                *_, (_, _, keys, counts) = _sequences(words, texts, learns, told, length - 1)
+                contexts, uses = _before(keys, texts, 0), _before(counts, texts, 0)
+                some = (uses >= LEAST_COUNT) & (counts > 0)
+                asked = [(length, mix(contexts[some] * _ODD + words[some]), learns[some])]
+            for length, keys, own in asked:
+                waiting[length].append((keys, own))
+                if sum(len(x[0]) for x in waiting[length]) > _GATHERED:
+                    flush(length)
+        for length in lengths:
+            flush(length)
+        return _table(found)
+
+    return ask
+
+
+def _answers(shards: int) -> Callable[[pa.Table], pa.Table]:
+    def answer(rows: pa.Table) -> pa.Table:
+        """The counts over all parts, for each part that cannot know them; those of words are summed up in a row of part -1."""
+        keys, which = np.unique(_joined(rows["keys"]), return_inverse=True)
+        asked = _joined(rows["counts"], np.uint32)
+        counts = np.bincount(which, asked >> 1, len(keys)).astype(np.int64)
+        told = (counts[which] > 1) | ((counts[which] == 1) & (asked & 1 == 1))
+        cuts = np.cumsum([0] + [len(x) // 8 for x in rows["keys"].to_pylist()])
+        found = []
+        for part, a, b in zip(rows["part"].to_pylist(), cuts[:-1], cuts[1:], strict=True):
+            own = which[a:b][told[a:b]]
+            if len(own):
+                found.append((part, False, keys[own].tobytes(), counts[own].tobytes()))
+        if rows["shard"][0].as_py() < shards:
+            found.append((-1, False, b"", np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()], np.int64).tobytes()))
+        return _table(found, "part kept keys counts")
+
+    return answer
+
+
+def _chances(sequences: list[tuple[np.ndarray, ...]], n_tokens: int, new: float) -> list[np.ndarray]:
+    """The probability of each word after its context of each length; all words never learned count as one."""
+    counts = sequences[0][3]
+    found = [np.where(counts > 0, (1 - new) * counts / max(1, n_tokens), new)]
+    for _, uses, _, counts in sequences[1:]:
+        weight = np.maximum(uses, 1) ** SPREAD
+        found.append(np.where(uses >= LEAST_COUNT, (counts + weight * found[-1]) / (uses + weight), found[-1]))
+    return found
 
-    That row's words are the shard's most frequent ones; its counts end with
-    the numbers of tokens, of distinct words and of words seen once.
-    """
-    words, which = np.unique(_words(rows["words"]), return_inverse=True)
-    counts = np.bincount(which, _words(rows["counts"], np.uint32), len(words)).astype(np.int64)
-    cuts = np.cumsum([0] + [len(x) // 8 for x in rows["words"].to_pylist()])
-    answers = [counts[which[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    top = np.argsort(-counts, kind="stable")[:SYMBOLS]
-    summary = [*counts[top].tolist(), int(counts.sum()), int((counts > 0).sum()), int((counts == 1).sum())]
-    return pa.table({
-        "part": pa.array([*rows["part"].to_pylist(), -1], pa.int32()),
-        "words": pa.array([*rows["words"].to_pylist(), words[top].tobytes()], pa.binary()),
-        "counts": pa.array([*answers, np.array(summary, np.int64).tobytes()], pa.binary()),
-    })
+
+def _gains(shards: int, n_tokens: int, new: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def gain(rows: pa.Table, known: pa.Table) -> pa.Table:
+        """What each context of a part gains there over its shorter suffix, in nats."""
+        told, keys, gains = _lookups(known)[0], np.zeros(0, np.uint64), np.zeros(0)
+        for _, words, texts, learns in _token_runs(rows):
+            sequences = list(_sequences(words, texts, learns, told, DEPTH))
+            lower = _chances(sequences, n_tokens, new)
+            for length in range(1, DEPTH + 1):
+                contexts, uses, _, counts = sequences[length]
+                some = np.flatnonzero(uses >= LEAST_COUNT)
+                p, n = lower[length - 1][some], uses[some]
+                weight = n**SPREAD
+                # Each word is predicted from the other uses of its context, so that a chance meeting gains nothing.
+                own = np.log((np.maximum(counts[some] - 1, 0) + weight * p) / (n - 1 + weight) / p) * learns[some]
+                keys, which = np.unique(np.concatenate([keys, contexts[some]]), return_inverse=True)
+                gains = np.bincount(which, np.concatenate([gains, own]), len(keys)).astype(float)
+        part = rows["part"][0].as_py() if len(rows) else 0
+        return _table(_packed(part, shards, keys, gains))
+
+    return gain
+
+
+def _keeps(rows: pa.Table) -> pa.Table:
+    """The contexts of each part that gain enough over all parts."""
+    keys, which = np.unique(_joined(rows["keys"]), return_inverse=True)
+    kept = np.bincount(which, _joined(rows["counts"], np.float64), len(keys)) > DIVERGENCE
+    found = []
+    for part, own in zip(rows["part"].to_pylist(), rows["keys"].to_pylist(), strict=True):
+        own = np.frombuffer(own, np.uint64)
+        own = own[kept[np.searchsorted(keys, own)]]
+        if len(own):
+            found.append((part, True, own.tobytes(), b""))
+    return _table(found, "part kept keys counts")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder and read again; smaller there than a checkpoint."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the parts: runs of a task's rows with texts of about ``_PART_BYTES`` together."""
+    part = size = 0
+    for batch in batches:
+        for start, stop in pieces(batch.column("text")):
+            run = batch.slice(start, stop - start)
+            size += len(byte_view(run.column("text"))[0])
+            parts = (np.asarray(run.column("task")).astype(np.int64) << 24) + part
+            yield pa.RecordBatch.from_arrays([*run.columns[:3], pa.array(parts)], ["id", "text", "learns", "part"])
+            if size > _PART_BYTES:
+                part, size = part + 1, 0
 
 
 def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -240,60 +270,58 @@ def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_i
     """
     spark = docs.sparkSession
     flag = F.lit(True) if learns is None else F.coalesce(F.col(learns), F.lit(False))
-    path = work_path(spark, "scored-texts")
-    docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), flag.alias("learns"),
-        F.spark_partition_id().alias("part"),
-    ).write.parquet(path)
-    texts = spark.read.parquet(path)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked = texts.mapInArrow(_words_by_shard(shards), "shard int, part int, words binary, counts binary")
-    answers = cut_lineage(asked.groupBy("shard").applyInArrow(_answers, "part int, words binary, counts binary"))
-
-    top_words, top_counts, sums = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(3, np.int64)
-    for row in answers.filter("part = -1").toLocalIterator():
-        counts = np.frombuffer(row["counts"], np.int64)
-        top_words.append(np.frombuffer(row["words"], np.uint64))
-        top_counts.append(counts[:-3])
-        sums += counts[-3:]
-    top_words, top_counts = np.concatenate(top_words), np.concatenate(top_counts)
-    real = (top_words != _END_WORD) & (top_counts > 0)
-    best = np.lexsort((top_words[real], -top_counts[real]))[: SYMBOLS - CLASSES - 1]
-    tree, totals = grow_tree(texts.filter("learns"), np.sort(top_words[real][best]))
+    columns = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), flag.alias("learns"),
+        F.spark_partition_id().alias("task"),
+    )
+    kind = columns.schema["id"].dataType.simpleString()
+    # Stored by part, the texts are never shuffled.
+    texts, name = bucketed_table(columns.mapInArrow(_dealt, f"id {kind}, text string, learns boolean, part long"), "part", shards, "scored_texts")
+    by_part = texts.groupBy("part")
+
+    def with_known(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return by_part.cogroup(known.filter("part >= 0").groupBy("part")).applyInArrow(work, schema)
+
+    def answered(asked: DataFrame) -> DataFrame:
+        return _stored(asked.groupBy("shard").applyInArrow(_answers(shards), _KNOWN), "sequence-counts")
+
+    ask = _asks(shards, (0, 1))
+    known = answered(by_part.applyInArrow(lambda rows: ask(rows), _ASKED))
+    sums = np.zeros(3, np.int64)
+    for row in known.filter("part = -1").toLocalIterator():
+        sums += np.frombuffer(row["counts"], np.int64)
     n_tokens, n_words, once = (int(x) for x in sums)
-    rare = max(1.0, totals[:CLASSES].sum())
-    # The share of words never met, among words that are no symbols: that of words met once, kept off 0 and 1.
-    new = (once + 0.5) / (rare + once + 1)
-    shared = spark.sparkContext.broadcast((tree, np.log10(np.maximum(totals, 1))))
+    # The share of words never met is that of words met once, kept off 0 and 1.
+    new = (once + 0.5) / (n_tokens + once + 1)
+    for length in range(2, DEPTH + 1):
+        known = known.union(answered(with_known(_asks(shards, (length,)), _ASKED)))
+    gains = with_known(_gains(shards, n_tokens, new), _ASKED)
+    known = known.union(_stored(gains.groupBy("shard").applyInArrow(_keeps, _KNOWN), "kept-contexts"))
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        tree, class_logs = shared.value
-        words, counts = _words(known["words"]), _words(known["counts"], np.int64)
-        words, first = np.unique(words, return_index=True)
-        counts = counts[first]
+        told, kept = _lookups(known)
         found = []
-        for batch in rows.combine_chunks().to_batches():
-            for start, stop in pieces(batch.column("text")):
-                own, classes, texts = tokens(batch.column("text").slice(start, stop - start))
-                symbols = tree.symbols(own, classes)
-                times = counts[np.searchsorted(words, own)]
-                logs = tree.scores(symbols, texts).astype(float)
-                among = np.where(times > 0, np.log10(np.maximum(times, 1)) - class_logs[symbols] + np.log10(1 - new), np.log10(new))
-                logs += np.where(symbols < CLASSES, among, 0.0)
-                n = stop - start
-                lengths = np.bincount(texts, minlength=n)
-                base = np.bincount(texts, np.log10(times + 1.0), n) - lengths * np.log10(n_tokens + n_words + 1)
-                found.append(pa.RecordBatch.from_arrays([
-                    batch.column("id").slice(start, n), pa.array(lengths), pa.array(np.bincount(texts, times > 0, n).astype(np.int64)),
-                    pa.array(np.full(n, n_tokens)), pa.array(base), pa.array(np.bincount(texts, logs, n)),
-                ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        for run, words, texts, learns in _token_runs(rows):
+            sequences = list(_sequences(words, texts, learns, told, DEPTH))
+            chances = _chances(sequences, n_tokens, new)
+            best = chances[0]
+            for (contexts, uses, _, _), chance in zip(sequences[1:], chances[1:], strict=True):
+                some = np.flatnonzero(uses >= LEAST_COUNT)
+                some = some[kept.of(contexts[some], 0) > 0]
+                best[some] = chance[some]
+            times, n = sequences[0][3], len(run)
+            lengths = np.bincount(texts, minlength=n)
+            base = np.bincount(texts, np.log10(times + 1.0), n) - lengths * np.log10(n_tokens + n_words + 1)
+            found.append(pa.RecordBatch.from_arrays([
+                run.column("id"), pa.array(lengths), pa.array(np.bincount(texts, times > 0, n).astype(np.int64)),
+                pa.array(np.full(n, n_tokens)), pa.array(base), pa.array(np.bincount(texts, np.log10(best), n)),
+            ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
         return pa.Table.from_batches(found, None if found else out_schema)
 
-    kind = texts.schema["id"].dataType.simpleString()
     out_schema = pa.schema([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    scored = texts.groupBy("part").cogroup(answers.filter("part >= 0").groupBy("part")).applyInArrow(
-        score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    )
+    scored = cut_lineage(with_known(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    drop_table(spark, name)
     return scored.withColumnRenamed("id", id_col)
 
 
