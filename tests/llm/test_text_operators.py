@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from wordloom.llm import bpe, language_id, repeated_passages, source_mixing, suffix_tree_lm, text_dedup, toxicity
+from wordloom.llm.textarrays import prefix_codes
 
 SCHEMA = "doc_id long, text string, rank int, lang string"
 
@@ -59,6 +60,13 @@ def test_repeated_passages_match_brute_force(docs, texts):
     assert sum(x[1] for x in expected.values()) > 500
 
 
+def test_each_string_of_a_long_text_is_sampled_once():
+    data = np.random.default_rng(1).integers(97, 123, 5 << 19, dtype=np.uint8)
+    _, firsts, lasts = repeated_passages.samples(data, np.array([0, len(data)]), prefix_codes(data))
+    assert firsts[0] == 0 and lasts[-1] == len(data) - repeated_passages.LENGTH
+    assert (firsts[1:] == lasts[:-1] + 1).all()
+
+
 def test_near_equal_texts_match_brute_force(docs, texts):
     bags = {}
     for i, text in distinct(texts).items():

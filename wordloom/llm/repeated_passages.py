@@ -58,7 +58,7 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 def samples(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(places, firsts, lasts): each sampled place and the first and last string start that it stands for."""
     found = []
-    for low in range(0, max(0, len(data) - LENGTH + 1), _SECTION - LENGTH):
+    for low in range(0, max(0, len(data) - LENGTH + 1), _SECTION - LENGTH + 1):
         high = min(len(data), low + _SECTION)
         if high - low < LENGTH:
             break
