@@ -131,8 +131,8 @@ def test_contexts_of_rare_words_count(spark):
     """Made-up texts: a pair of rare words, seen eight times among 300 more frequent words, is learned."""
     draw = random.Random(2)
     common = lambda n: " ".join(f"w{draw.randrange(300)}s" for _ in range(n))
-    rows = [(i, common(100) + (" velka orbis " if i < 8 else " ") + common(100), True) for i in range(200)]
-    rows += [(900, "velka orbis", False), (901, "orbis velka", False)]
+    rows = [(i, common(100) + (" velka1s orbis2s " if i < 8 else " ") + common(100), True) for i in range(200)]
+    rows += [(900, "velka1s orbis2s", False), (901, "orbis2s velka1s", False)]
     scored = suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learns boolean"), "learns")
     found = {r["doc_id"]: r for r in scored.filter("doc_id >= 900").collect()}
     assert found[900]["base_score"] == pytest.approx(found[901]["base_score"])
