@@ -9,8 +9,10 @@ the longest kept context before it.
 The tree grows with the texts, so it stays distributed.  The texts are dealt into
 parts.  Each part asks the shards that own its word sequences how often all texts
 use them, once for each distinct sequence, and gets back what it cannot know
-itself.  Longer sequences are asked for only where the context is frequent.  As
-a sequence is the context of the word after it, its count serves twice.
+itself.  Words come first, then longer sequences, only where the context is
+frequent and the shorter sequence may be used elsewhere.  As a sequence is the
+context of the word after it, its count serves twice.  The answers are stored by
+part, like the texts, so that no later step moves them again.
 """
 
 from __future__ import annotations
@@ -91,12 +93,14 @@ def _token_runs(rows: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np
             yield run, words, texts, np.asarray(run.column("learns")).astype(bool)[texts]
 
 
-def _sequences(words: np.ndarray, texts: np.ndarray, learns: np.ndarray, known: Lookup, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _sequences(
+    words: np.ndarray, texts: np.ndarray, learns: np.ndarray, known: Lookup, depth: int, counted: int = DEPTH
+) -> Iterator[tuple[np.ndarray, ...]]:
     """(contexts, their counts, sequences, their counts) for each length of context from 0 to ``depth``.
 
     A sequence is a context and the word after it.  Its count is 0 where the
-    context is too rare.  A sequence that nothing was told of occurs only here:
-    once if the text is learned from, else never.
+    context is too rare, or longer than ``counted``.  A sequence that nothing was
+    told of occurs only here: once if the text is learned from, else never.
     """
     keys, counts = words, known.of(words, learns)
     yield np.zeros_like(words), np.zeros_like(counts), keys, counts
@@ -105,17 +109,33 @@ def _sequences(words: np.ndarray, texts: np.ndarray, learns: np.ndarray, known:
         contexts = _before(keys, texts, _END_WORD if length == 1 else 0)
         uses = _before(counts, texts, begins if length == 1 else 0)
         keys, counts = mix(contexts * _ODD + words), np.zeros_like(uses)
-        some = np.flatnonzero(uses >= LEAST_COUNT)
-        counts[some] = known.of(keys[some], learns[some])
+        if length <= counted:
+            some = np.flatnonzero(uses >= LEAST_COUNT)
+            counts[some] = known.of(keys[some], learns[some])
         yield contexts, uses, keys, counts
 
 
-def _packed(part: int, shards: int, keys: np.ndarray, values: np.ndarray, first: int = 0) -> list[tuple]:
-    """Rows (shard, part, keys, values) of distinct keys, by the shard that owns each."""
+def _bytes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: small numbers shrink well that way."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+
+
+def _values(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _key_bytes(keys: np.ndarray) -> bytes:
+    """Ascending keys, each as the difference from the one before."""
+    return _bytes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _packed(part: int, shards: int, keys: np.ndarray, values: np.ndarray) -> list[tuple]:
+    """Rows (shard, part, keys, values) of distinct ascending keys, by the shard that owns each."""
     shard = (keys % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    return [(first + k, part, keys[order[a:b]].tobytes(), values[order[a:b]].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+    return [(k, part, _key_bytes(keys[order[a:b]]), _bytes(values[order[a:b]])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
 
 
 def _table(rows: list[tuple], names: str = "shard part keys counts") -> pa.Table:
@@ -124,73 +144,69 @@ def _table(rows: list[tuple], names: str = "shard part keys counts") -> pa.Table
     return pa.table({name: pa.array(x, kinds[name]) for name, x in zip(names.split(), columns, strict=True)})
 
 
-def _joined(column: pa.ChunkedArray, kind=np.uint64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def _joined_keys(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in column.to_pylist())])
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_values(x, kind) for x in column.to_pylist())])
 
 
 def _lookups(known: pa.Table) -> tuple[Lookup, Lookup]:
     """The counts that a part was told, and the contexts kept."""
     told, kept = known.filter(pc.invert(known["kept"])), known.filter(known["kept"])
-    contexts = _joined(kept["keys"])
-    return Lookup(_joined(told["keys"]), _joined(told["counts"], np.int64)), Lookup(contexts, np.ones(len(contexts), np.int64))
+    contexts = _joined_keys(kept["keys"])
+    return Lookup(_joined_keys(told["keys"]), _joined(told["counts"], np.int64)), Lookup(contexts, np.ones(len(contexts), np.int64))
 
 
-def _asks(shards: int, lengths: tuple[int, ...]) -> Callable[[pa.Table, pa.Table | None], pa.Table]:
-    """Ask for the sequences with contexts of these lengths, and tell how often the part's learning texts use them."""
+def _asks(shards: int, length: int) -> Callable[[pa.Table, pa.Table | None], pa.Table]:
+    """Ask for the sequences with contexts of this length, and tell how often the part's learning texts use them."""
 
     def ask(rows: pa.Table, known: pa.Table | None = None) -> pa.Table:
-        part, found = rows["part"][0].as_py() if len(rows) else 0, []
-        waiting: dict[int, list] = {length: [] for length in lengths}
+        part, found, waiting = rows["part"][0].as_py() if len(rows) else 0, [], []
         told = None if known is None else _lookups(known)[0]
 
-        def flush(length: int) -> None:
-            if waiting[length]:
-                keys, learns = (np.concatenate(x) for x in zip(*waiting[length], strict=True))
-                waiting[length].clear()
+        def flush() -> None:
+            if waiting:
+                keys, learns = (np.concatenate(x) for x in zip(*waiting, strict=True))
+                waiting.clear()
                 keys, which = np.unique(keys, return_inverse=True)
                 uses, all_uses = np.bincount(which, learns, len(keys)), np.bincount(which, minlength=len(keys))
                 # The last bit tells that a text not learned from asks too.
-                values = (2 * uses + (all_uses > uses)).astype(np.uint32)
-                found.extend(_packed(part, shards, keys, values, shards * min(length, 1)))
+                found.extend(_packed(part, shards, keys, (2 * uses + (all_uses > uses)).astype(np.uint32)))
 
         for _, words, texts, learns in _token_runs(rows):
             if told is None:
-                asked = [(0, words, learns), (1, mix(_before(words, texts, _END_WORD) * _ODD + words), learns)]
+                waiting.append((words, learns))
             else:
-                (length,) = lengths
-                *_, (_, _, keys, counts) = _sequences(words, texts, learns, told, length - 1)
-                contexts, uses = _before(keys, texts, 0), _before(counts, texts, 0)
-                some = (uses >= LEAST_COUNT) & (counts > 0)
-                asked = [(length, mix(contexts[some] * _ODD + words[some]), learns[some])]
-            for length, keys, own in asked:
-                waiting[length].append((keys, own))
-                if sum(len(x[0]) for x in waiting[length]) > _GATHERED:
-                    flush(length)
-        for length in lengths:
-            flush(length)
+                *_, (_, _, shorter, _), (_, uses, keys, _) = _sequences(words, texts, learns, told, length, length - 1)
+                some = np.flatnonzero(uses >= LEAST_COUNT)
+                # Of a sequence used only once, and only here, the longer one is too.
+                some = some[told.of(shorter[some], 0) > 0]
+                waiting.append((keys[some], learns[some]))
+            if sum(len(x[0]) for x in waiting) > _GATHERED:
+                flush()
+        flush()
         return _table(found)
 
     return ask
 
 
-def _answers(shards: int) -> Callable[[pa.Table], pa.Table]:
-    def answer(rows: pa.Table) -> pa.Table:
-        """The counts over all parts, for each part that cannot know them; those of words are summed up in a row of part -1."""
-        keys, which = np.unique(_joined(rows["keys"]), return_inverse=True)
-        asked = _joined(rows["counts"], np.uint32)
-        counts = np.bincount(which, asked >> 1, len(keys)).astype(np.int64)
-        told = (counts[which] > 1) | ((counts[which] == 1) & (asked & 1 == 1))
-        cuts = np.cumsum([0] + [len(x) // 8 for x in rows["keys"].to_pylist()])
-        found = []
-        for part, a, b in zip(rows["part"].to_pylist(), cuts[:-1], cuts[1:], strict=True):
-            own = which[a:b][told[a:b]]
-            if len(own):
-                found.append((part, False, keys[own].tobytes(), counts[own].tobytes()))
-        if rows["shard"][0].as_py() < shards:
-            found.append((-1, False, b"", np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()], np.int64).tobytes()))
-        return _table(found, "part kept keys counts")
-
-    return answer
+def _answer(rows: pa.Table) -> pa.Table:
+    """The counts over all parts, for each part that cannot know them; a row of part -1 sums them up."""
+    lists = [np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+    keys, which = np.unique(np.concatenate(lists), return_inverse=True)
+    asked = _joined(rows["counts"], np.uint32)
+    counts = np.bincount(which, asked >> 1, len(keys)).astype(np.int64)
+    told = (counts > 1) | ((counts == 1) & (np.bincount(which, asked & 1, len(keys)) > 0))
+    cuts = np.cumsum([0] + [len(x) for x in lists])
+    found = []
+    for part, a, b in zip(rows["part"].to_pylist(), cuts[:-1], cuts[1:], strict=True):
+        own = which[a:b][told[which[a:b]]]
+        if len(own):
+            found.append((part, False, _key_bytes(keys[own]), _bytes(counts[own])))
+    found.append((-1, False, b"", _bytes(np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()], np.int64))))
+    return _table(found, "part kept keys counts")
 
 
 def _chances(sequences: list[tuple[np.ndarray, ...]], n_tokens: int, new: float) -> list[np.ndarray]:
@@ -227,24 +243,17 @@ def _gains(shards: int, n_tokens: int, new: float) -> Callable[[pa.Table, pa.Tab
 
 def _keeps(rows: pa.Table) -> pa.Table:
     """The contexts of each part that gain enough over all parts."""
-    keys, which = np.unique(_joined(rows["keys"]), return_inverse=True)
+    lists = [np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+    keys, which = np.unique(np.concatenate(lists), return_inverse=True)
     kept = np.bincount(which, _joined(rows["counts"], np.float64), len(keys)) > DIVERGENCE
     found = []
-    for part, own in zip(rows["part"].to_pylist(), rows["keys"].to_pylist(), strict=True):
-        own = np.frombuffer(own, np.uint64)
+    for part, own in zip(rows["part"].to_pylist(), lists, strict=True):
         own = own[kept[np.searchsorted(keys, own)]]
         if len(own):
-            found.append((part, True, own.tobytes(), b""))
+            found.append((part, True, _key_bytes(own), b""))
     return _table(found, "part kept keys counts")
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written to the shared folder and read again; smaller there than a checkpoint."""
-    path = work_path(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the parts: runs of a task's rows with texts of about ``_PART_BYTES`` together."""
     part = size = 0
@@ -279,25 +288,28 @@ def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_i
     # Stored by part, the texts are never shuffled.
     texts, name = bucketed_table(columns.mapInArrow(_dealt, f"id {kind}, text string, learns boolean, part long"), "part", shards, "scored_texts")
     by_part = texts.groupBy("part")
+    known = f"{name}_known"
+    path = work_path(spark, "sequence-counts")
 
-    def with_known(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return by_part.cogroup(known.filter("part >= 0").groupBy("part")).applyInArrow(work, schema)
+    def add(rows: DataFrame) -> None:
+        """Store what the parts are told, each part in its own bucket."""
+        writer = rows.repartition(shards, "part").write.mode("append").option("compression", "zstd").option("path", path)
+        writer.bucketBy(shards, "part").saveAsTable(known)
 
-    def answered(asked: DataFrame) -> DataFrame:
-        return _stored(asked.groupBy("shard").applyInArrow(_answers(shards), _KNOWN), "sequence-counts")
+    def with_known(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return by_part.cogroup(spark.table(known).filter("part >= 0").groupBy("part")).applyInArrow(work, schema)
 
-    ask = _asks(shards, (0, 1))
-    known = answered(by_part.applyInArrow(lambda rows: ask(rows), _ASKED))
+    ask = _asks(shards, 0)
+    add(by_part.applyInArrow(lambda rows: ask(rows), _ASKED).groupBy("shard").applyInArrow(_answer, _KNOWN))
     sums = np.zeros(3, np.int64)
-    for row in known.filter("part = -1").toLocalIterator():
-        sums += np.frombuffer(row["counts"], np.int64)
+    for row in spark.table(known).filter("part = -1").toLocalIterator():
+        sums += _values(row["counts"], np.int64)
     n_tokens, n_words, once = (int(x) for x in sums)
     # The share of words never met is that of words met once, kept off 0 and 1.
     new = (once + 0.5) / (n_tokens + once + 1)
-    for length in range(2, DEPTH + 1):
-        known = known.union(answered(with_known(_asks(shards, (length,)), _ASKED)))
-    gains = with_known(_gains(shards, n_tokens, new), _ASKED)
-    known = known.union(_stored(gains.groupBy("shard").applyInArrow(_keeps, _KNOWN), "kept-contexts"))
+    for length in range(1, DEPTH + 1):
+        add(with_known(_asks(shards, length), _ASKED).groupBy("shard").applyInArrow(_answer, _KNOWN))
+    add(with_known(_gains(shards, n_tokens, new), _ASKED).groupBy("shard").applyInArrow(_keeps, _KNOWN))
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         told, kept = _lookups(known)
@@ -322,6 +334,7 @@ def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_i
     out_schema = pa.schema([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
     scored = cut_lineage(with_known(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
     drop_table(spark, name)
+    drop_table(spark, known)
     return scored.withColumnRenamed("id", id_col)
 
 
