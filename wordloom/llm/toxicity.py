@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.sampling import class_sample, fold
-from wordloom.llm.textarrays import byte_view, lower_ascii, pieces
+from wordloom.llm.textarrays import byte_view, lower_ascii, pieces, word_spans
 from wordloom.sources.tables import table_path
 
 # Labelled texts of each class that the model learns from, at most (in expectation).
@@ -84,56 +84,67 @@ def subwords(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.n
     return found, rows[opens]
 
 
-def learn(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> SubwordSoftmax:
-    """Fit embeddings and softmax together, by stochastic gradients with a rate for each value."""
-    buckets, sizes, owner, base = [], [], [], 0
+def windows_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The text of each window, and which of the texts it comes from."""
+    windows, owners = [pa.array([], pa.large_string())], [np.zeros(0, np.int64)]
     for start, stop in pieces(texts):
-        found, rows = subwords(texts.slice(start, stop - start))
-        if found:
-            cells, windows = (np.concatenate(x) for x in zip(*found, strict=True))
-            buckets.append(cells[np.argsort(windows, kind="stable")])
-            sizes.append(np.bincount(windows, minlength=len(rows)))
-            owner.append(rows + start)
+        data, offsets = byte_view(texts.slice(start, stop - start))
+        begins, ends, rows = word_spans(data, offsets)
+        opens = np.flatnonzero((np.arange(len(begins)) - np.searchsorted(rows, rows)) % WINDOW_WORDS == 0)
+        if len(opens):
+            # What stands between two windows is white space and adds no word to the first.
+            cuts = np.append(begins[opens], ends[-1])
+            spans = pa.Array.from_buffers(pa.large_string(), len(opens), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
+            windows.append(spans)
+            owners.append(rows[opens] + start)
+    return pa.concat_arrays(windows), np.concatenate(owners)
+
+
+def learn(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> SubwordSoftmax:
+    """Fit embeddings and softmax together, by stochastic gradients with a rate for each value.
+
+    Only the texts are held; the n-grams of a batch of windows are cut when it
+    is its turn.  Without words of both classes, nothing is toxic.
+    """
     random = np.random.default_rng(seed)
     model = SubwordSoftmax(
         random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32),
         np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32),
     )
-    if not buckets:
-        return model
-    buckets, sizes, owner = (np.concatenate(x) for x in (buckets, sizes, owner))
-    ends = np.cumsum(sizes)
-    usable = sizes > 0
+    windows, owner = windows_of(texts)
     labels = toxic[owner].astype(np.int64)
+    if len(np.unique(labels)) < 2:
+        model.bias[1] = -np.inf
+        return model
     past = [np.full(x.shape, 1e-6, np.float32) for x in (model.embeddings, model.weights, model.bias)]
 
     def step(value: np.ndarray, sums: np.ndarray, gradient: np.ndarray) -> None:
         sums += gradient**2
         value -= RATE * gradient / np.sqrt(sums)
 
-    turns = [max(n, -(-steps * BATCH // len(sizes))) for n, steps in zip(PASSES, STEPS, strict=True)]
+    turns = [max(n, -(-steps * BATCH // len(labels))) for n, steps in zip(PASSES, STEPS, strict=True)]
+    chosen = np.arange(len(labels))
     for turn in range(sum(turns)):
-        chosen = usable
         if turn >= turns[0]:
-            margins = model.margins()
-            lead = np.add.reduceat(margins[buckets], np.minimum(ends - sizes, len(buckets) - 1)) / np.maximum(sizes, 1)
+            toxic_windows = np.flatnonzero(labels)
+            lead = window_leads(windows.take(pa.array(toxic_windows)), model.margins())
             top = np.full(len(toxic), -np.inf)
-            np.maximum.at(top, owner[usable], lead[usable])
-            chosen = usable & ((labels == 0) | (lead >= top[owner]))
-        order = random.permutation(np.flatnonzero(chosen))
+            np.maximum.at(top, owner[toxic_windows], lead)
+            chosen = np.concatenate([np.flatnonzero(labels == 0), toxic_windows[lead >= top[owner[toxic_windows]]]])
+        order = random.permutation(chosen)
         for k in range(0, len(order), BATCH):
             batch = order[k : k + BATCH]
-            count = sizes[batch]
-            starts = np.cumsum(count) - count
-            cells = buckets[np.arange(count.sum()) + np.repeat(ends[batch] - count - starts, count)]
-            means = np.add.reduceat(model.embeddings[cells], starts, axis=0) / count[:, None]
+            cells, window = (np.concatenate(x) for x in zip(*subwords(windows.take(pa.array(batch)))[0], strict=True))
+            count = np.maximum(np.bincount(window, minlength=len(batch)), 1)[:, None]
+            vectors = model.embeddings[cells]
+            means = np.stack([np.bincount(window, vectors[:, d], len(batch)) for d in range(DIMENSIONS)], axis=1) / count
             scores = means @ model.weights + model.bias
             scores = np.exp(scores - scores.max(axis=1, keepdims=True))
             error = scores / scores.sum(axis=1, keepdims=True)
             error[np.arange(len(batch)), labels[batch]] -= 1
             error /= len(batch)
-            pull = (error @ model.weights.T / count[:, None]).astype(np.float32)
-            gradient = np.stack([np.bincount(cells, np.repeat(pull[:, d], count), BUCKETS) for d in range(DIMENSIONS)], axis=1)
+            pull = (error @ model.weights.T / count)[window]
+            gradient = np.stack([np.bincount(cells, pull[:, d], BUCKETS) for d in range(DIMENSIONS)], axis=1)
             step(model.weights, past[1], (means.T @ error).astype(np.float32))
             step(model.bias, past[2], error.sum(axis=0).astype(np.float32))
             step(model.embeddings, past[0], gradient.astype(np.float32))
@@ -144,15 +155,18 @@ def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     limit: int = TEXTS_PER_CLASS,
 ) -> SubwordSoftmax:
-    """Learn from about ``limit`` labelled texts of each class; the sample is fitted on the driver."""
+    """Learn from about ``limit`` labelled texts of each class; the sample is fitted on the driver.
+
+    Rows without a text or a label are no examples.
+    """
     chosen = class_sample(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")), "id", "toxic", limit)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).filter("text is not null")
     rows = texts.join(F.broadcast(chosen), "id").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
     return learn(rows["text"].combine_chunks(), np.asarray(rows["toxic"]) > 0)
 
 
-def scores_of(texts: pa.Array, margins: np.ndarray, bias: float) -> np.ndarray:
-    """Probability of the toxic class for each text, that of its most toxic window."""
+def window_leads(texts: pa.Array, margins: np.ndarray) -> np.ndarray:
+    """The highest lead of the toxic class over a window of each text, without the bias."""
     lead = np.full(len(texts), -np.inf)
     for start, stop in pieces(texts):
         found, rows = subwords(texts.slice(start, stop - start))
@@ -160,8 +174,13 @@ def scores_of(texts: pa.Array, margins: np.ndarray, bias: float) -> np.ndarray:
         for buckets, windows in found:
             total += np.bincount(windows, margins[buckets], minlength=len(rows))
             count += np.bincount(windows, minlength=len(rows))
-        np.maximum.at(lead, rows + start, total / np.maximum(count, 1) + bias)
-    return 1 / (1 + np.exp(-np.clip(lead, -700, 700)))
+        np.maximum.at(lead, rows + start, total / np.maximum(count, 1))
+    return lead
+
+
+def scores_of(texts: pa.Array, margins: np.ndarray, bias: float) -> np.ndarray:
+    """Probability of the toxic class for each text, that of its most toxic window."""
+    return 1 / (1 + np.exp(-np.clip(window_leads(texts, margins) + bias, -700, 700)))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordSoftmax, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
