@@ -100,8 +100,11 @@ def test_tokens_match_the_library_and_round_trip(spark, texts):
 
 def test_token_digests(docs, texts):
     tokenizer = bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
-    rows = bpe.token_digests(bpe.decode(bpe.encode(docs, tokenizer), tokenizer)).collect()
+    rows = bpe.token_digests(docs, tokenizer).collect()
     assert len(rows) == len(texts)
+    encoded = bpe.encode(docs, tokenizer)
+    both = lambda found: sorted((r["doc_id"], r["tokens"], r["text"]) for r in found.collect())
+    assert both(bpe.decode(encoded, tokenizer)) == both(bpe.encode_and_decode(docs, tokenizer))
     for row in rows:
         assert row["decoded_sha256"] == hashlib.sha256(distinct(texts)[row["doc_id"]].encode()).hexdigest()
 
@@ -163,6 +166,33 @@ def test_misspelled_insults_are_toxic():
     assert (scores[:2] > 0.5).all() and (scores[2:] < 0.5).all()
 
 
+def test_nothing_is_toxic_without_examples_of_both_classes(spark, docs):
+    for labels in ([], [(0, 1), (3, 1)], [(0, 0), (3, 0)], [(5, 1), (0, 0)], [(0, None)]):
+        model = toxicity.learn_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert toxicity.score_toxicity(docs, model).filter("score >= 0.01").count() == 0
+        assert toxicity.without_toxic(docs, model).count() == docs.count()
+
+
+def test_windows_hold_all_words_of_a_text():
+    words = [f"w{k}" for k in range(30)]
+    windows, owners = toxicity.windows_of(pa.array(["  " + " ".join(words) + "\n", None, "", "last one"]))
+    assert [w.split() for w in windows.to_pylist()] == [words[:12], words[12:24], words[24:], ["last", "one"]]
+    assert owners.tolist() == [0, 0, 0, 3]
+
+
+def test_invalid_utf8_counts_as_replaced(spark):
+    """The bytes are made up for the test; no stored text has such."""
+    rows = spark.createDataFrame([(1, bytearray(b"ab\xff cd")), (2, bytearray("ab\ufffd cd".encode()))], "doc_id long, text binary")
+    rows = rows.withColumn("text", rows["text"].cast("string"))
+    tokenizer = bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    first, second = bpe.token_digests(rows, tokenizer).orderBy("doc_id").collect()
+    assert first[1:] == second[1:]
+    learned = language_id.learn_languages(rows.selectExpr("doc_id", "text", "'xx' AS lang"))
+    assert {r["lang_pred"] for r in language_id.identify(rows, learned).collect()} == {"xx"}
+    labels = spark.createDataFrame([(1, "good"), (2, "plain")], "doc_id long, domain string")
+    assert source_mixing.mix_documents(rows, labels).count() == 2
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 100 + i % 7, [0.9, 0.1] if i % 3 else [0.2, 0.8]) for i in range(300)]
     shares = spark.createDataFrame([*rows, (900, 0, [0.5, 0.5])], "id long, n_tokens long, shares array<double>")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -339,23 +339,46 @@ def load(path: str) -> ByteBpe:
         return ByteBpe(f.read())
 
 
-def encode(docs: DataFrame, tokenizer: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, tokens array<int>) for each row; other columns are left out.
-
-    A null or empty text has no tokens; repeated rows are encoded each.
-    """
+def _encoded(
+    docs: DataFrame, tokenizer: ByteBpe, id_col: str, text_col: str, results: Callable[[ByteBpe, np.ndarray, np.ndarray], list[pa.Array]], schema: str
+) -> DataFrame:
+    """(id, results) for each row, in a single pass: one tokenizer for each task."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in pieces(batch.column(1)):
                 tokens, offsets = shared.value.encode(batch.column(1).slice(start, stop - start))
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), lists], ["id", "tokens"])
+                found = results(shared.value, tokens, offsets)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, stop - start), *found], names)
 
-    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    names = ["id", *(field.split()[0] for field in schema.split(", "))]
+    # Bytes that are no UTF-8 become U+FFFD, as in any reader that replaces them.
+    columns = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
-    return columns.mapInArrow(run, f"id {kind}, tokens array<int>").withColumnRenamed("id", id_col)
+    return columns.mapInArrow(run, f"id {kind}, {schema}").withColumnRenamed("id", id_col)
+
+
+def _lists(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.astype(np.int32)))
+
+
+def encode(docs: DataFrame, tokenizer: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, tokens array<int>) for each row; other columns are left out.
+
+    A null or empty text has no tokens; repeated rows are encoded each.  Bytes
+    that are no UTF-8 count as U+FFFD.
+    """
+    return _encoded(docs, tokenizer, id_col, text_col, lambda _, *found: [_lists(*found)], "tokens array<int>")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, tokens, text) for each row, as ``encode`` and then ``decode`` give them."""
+
+    def results(own: ByteBpe, tokens: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        return [_lists(tokens, offsets), pa.array(own.decode(tokens, offsets), pa.string())]
+
+    return _encoded(docs, tokenizer, id_col, text_col, results, "tokens array<int>, text string")
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
@@ -381,26 +404,20 @@ def list_view(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.asarray(lists.flatten()).astype(np.int64), np.concatenate([[0], np.cumsum(lengths)])
 
 
-def token_digests(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """(id, n_tokens, ids_sha256, decoded_sha256) of rows (id, tokens, text).
+def token_digests(docs: DataFrame, tokenizer: ByteBpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens, ids_sha256, decoded_sha256) for each row.
 
     The first hash is over the tokens as little-endian unsigned 32-bit
-    integers, the second over the text in UTF-8, both in lower-case hex.
+    integers, the second over the decoded text in UTF-8, both in lower-case hex.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, offsets = list_view(batch.column(1))
-            data, at = tokens.astype("<u4").tobytes(), (4 * offsets).tolist()
-            hashes = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)]
-            arrays = [batch.column(0), pa.array(np.diff(offsets)), pa.array(hashes, pa.string()), batch.column(2)]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def results(own: ByteBpe, tokens: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        data, at = tokens.astype("<u4").tobytes(), (4 * offsets).tolist()
+        ids = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:], strict=True)]
+        texts = [hashlib.sha256(text.encode()).hexdigest() for text in own.decode(tokens, offsets)]
+        return [pa.array(np.diff(offsets)), pa.array(ids, pa.string()), pa.array(texts, pa.string())]
 
-    kind = encoded.schema[id_col].dataType.simpleString()
-    out = encoded.select(F.col(id_col).alias("id"), "tokens", F.sha2("text", 256).alias("text_sha256")).mapInArrow(
-        run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
-    return out.withColumnRenamed("id", id_col)
+    return _encoded(docs, tokenizer, id_col, text_col, results, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -410,4 +427,4 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | No
     """
     tokenizer = load(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return token_digests(decode(encode(docs, tokenizer), tokenizer))
+    return token_digests(docs, tokenizer)

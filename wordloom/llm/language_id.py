@@ -52,7 +52,7 @@ def identify(docs: DataFrame, model: NgramBayes | None, id_col: str = "doc_id",
                     scores = np.where(lettered, probabilities.max(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(langs, pa.string()), pa.array(scores)], ["id", "lang_pred", "score"])
 
-    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    columns = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     return columns.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 

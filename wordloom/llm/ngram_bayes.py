@@ -83,7 +83,7 @@ def fit(rows: DataFrame, text_col: str, label_col: str, priors: dict) -> NgramBa
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(bucket), pa.array(totals[label, bucket])], ["label", "bucket", "n"])
 
     counts = (
-        rows.filter(F.col(label_col).isin(labels)).select(F.col(text_col), F.col(label_col))
+        rows.filter(F.col(label_col).isin(labels)).select(F.make_valid_utf8(F.col(text_col).cast("string")), F.col(label_col))
         .mapInArrow(count, "label long, bucket long, n long").groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
     )
     totals = np.full((len(labels), BUCKETS), SMOOTHING)

@@ -63,7 +63,7 @@ def domain_shares(docs: DataFrame, model: NgramBayes, id_col: str = "doc_id", te
                 lists = pa.ListArray.from_arrays(offsets, pa.array(shares.ravel()))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), lists], ["id", "n_tokens", "shares"])
 
-    columns = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    columns = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     kind = columns.schema["id"].dataType.simpleString()
     return columns.mapInArrow(run, f"id {kind}, n_tokens long, shares array<double>")
 
