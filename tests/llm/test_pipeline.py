@@ -68,3 +68,31 @@ def test_tokens_come_with_the_text_they_give_back(spark, tmp_path, monkeypatch):
     rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
     assert {r["doc_id"]: r["text"] for r in rows} == texts
     assert all(r["tokens"] for r in rows)
+
+
+def test_stages_chain_from_documents_to_tokens(spark, tmp_path, monkeypatch):
+    """Toxic, repeated and near-equal documents are made up; all others come out whole."""
+    draw = random.Random(8)
+    prose = lambda n: " ".join(draw.choice(GOOD) + draw.choice(GOOD) for _ in range(n))
+    clean = [prose(80) for _ in range(60)] + [None, "", "\ufffd kept as it is"]
+    toxic = [f"{prose(30)} blorkhead {prose(30)}" for _ in range(60)]
+    passage = prose(60)
+    near = clean[0].split()
+    near[3] = "changed"
+    texts = [*clean, *toxic, clean[1], " ".join(near), f"{prose(60)} {passage} \ufffd", f"{prose(60)} {passage} end"]
+    rows = [(i, text, len(text or "")) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, 1, int(clean_end <= i < toxic_end)) for clean_end, toxic_end in [(len(clean), len(clean) + len(toxic))] for i in range(toxic_end)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(bpe, "TOKENIZER_FILE", "byte_bpe_50k.json")
+    out = {r["doc_id"]: r["text"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    first = len(clean) + len(toxic)
+    assert set(out) == {*range(len(clean)), first + 2, first + 3}
+    assert all(out[i] == (text or "") for i, text in enumerate(clean))
+    assert out[first + 2] == texts[first + 2] and out[first + 3].split()[:60] == texts[first + 3].split()[:60] and len(out[first + 3].split()) < 65
+
+
+def test_cut_repeats_needs_no_length(spark):
+    docs = made_up(spark, [GOOD] * 3)
+    again = docs.union(docs.selectExpr("doc_id + 10", "text"))
+    assert corpus_pipeline.cut_repeats(spark, again, "").columns == ["doc_id", "text"]

@@ -156,7 +156,8 @@ def _share(count: str, total: str):
 def _pairs(words: DataFrame, sides: DataFrame) -> DataFrame:
     """(lang, source, item, value) for all ordered pairs of sources of a language."""
     alike = words.groupBy("lang", "uses").agg(F.count(F.lit(1)).alias("words"))
-    ordered = alike.repartitionByRange("lang", "uses").sortWithinPartitions("lang", "uses")
+    # The first counts tell nearly all groups apart, and keep the keys short that Spark samples for its ranges.
+    ordered = alike.repartitionByRange("lang", F.slice("uses", 1, 2), F.xxhash64("uses")).sortWithinPartitions("lang", "uses")
     ordered = cut_lineage(ordered.withColumn("block", F.spark_partition_id()))
     # Each source is compared in one slice; block -1 has no words, and gives languages without terms their pairs.
     slices = sides.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / _SLICE).cast("int").alias("slices"))
