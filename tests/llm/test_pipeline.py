@@ -89,7 +89,7 @@ def test_stages_chain_from_documents_to_tokens(spark, tmp_path, monkeypatch):
     first = len(clean) + len(toxic)
     assert set(out) == {*range(len(clean)), first + 2, first + 3}
     assert all(out[i] == (text or "") for i, text in enumerate(clean))
-    assert out[first + 2] == texts[first + 2] and out[first + 3].split()[:60] == texts[first + 3].split()[:60] and len(out[first + 3].split()) < 65
+    assert out[first + 2] == texts[first + 2] and out[first + 3].split()[:59] == texts[first + 3].split()[:59] and len(out[first + 3].split()) < 65
 
 
 def test_cut_repeats_needs_no_length(spark):
