@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import duck_rows
 from wordloom.plans import annotation as an
+from wordloom.plans.corpus_text import SENTENCE_SPLIT_SQL
 
 
 def test_triples_from_made_up_sentences(spark):
@@ -32,8 +38,10 @@ def test_sentiment_of_longest_sentence(spark):
     rows = [(1, "Subject: x\n\nIt was a good and great and excellent day for all of us here. Bad."),
             (2, "Short. This one is terrible and awful and the worst of all times!"), (3, None)]
     corpus = spark.createDataFrame(rows, "doc_id long, body string")
-    got = {r.doc_id: r["class"] for r in an.sentiment_of(corpus, an.polarity_table(spark)).collect()}
-    assert got == {1: 4, 2: 0}
+    words = [("Good", 1), ("great", 1), ("excellent", 2), ("bad", -1), ("terrible", -2), ("TERRIBLE", -2), ("day", 1), ("day", -1), ("all", None)]
+    polarity = an.word_polarity(spark.createDataFrame(words, "word string, polarity int"))
+    got = {r.doc_id: r["class"] for r in an.sentiment_of(corpus, polarity).collect()}
+    assert got == {1: 4, 2: 0, 3: 2}
 
 
 def test_annotation_tables(spark, sf_dir, tmp_path):
@@ -50,3 +58,33 @@ def test_openie_appends(spark, sf_dir, tmp_path):
     first = an.openie_extraction_job(spark, sf_dir, store).count()
     assert first > 0
     assert an.openie_extraction_job(spark, sf_dir, store).count() == 2 * first
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_entity_opinions_by_hand(spark, data_root, folder):
+    """Each sentence is searched for every phrase, longest mentions first."""
+    data_dir = f"{data_root}/{folder}"
+    polarity = defaultdict(int)
+    for word, value in duck_rows(data_dir, "SELECT DISTINCT lower(word), polarity FROM sentiment_words WHERE polarity IS NOT NULL")[1]:
+        polarity[word] += value
+    phrases = [r[0] for r in duck_rows(data_dir, "SELECT DISTINCT phrase FROM gazetteer WHERE phrase IS NOT NULL")[1]]
+    found = defaultdict(list)
+    for (sentence,) in (r[2:] for r in duck_rows(data_dir, SENTENCE_SPLIT_SQL)[1]):
+        spots = [(-len(p), m.start(), p) for p in phrases if p in sentence for m in re.finditer(f"(?={re.escape(p)})", sentence)]
+        taken, own = set(), set()
+        for size, start, phrase in sorted(spots):
+            place = range(start, start - size)
+            beside = sentence[start - 1 : start] + sentence[place.stop : place.stop + 1]
+            if not any(map(str.isalnum, beside)) and taken.isdisjoint(place):
+                taken.update(place)
+                own.add(phrase)
+        score = 2 + sum(polarity[w] for w in re.findall(r"[^\W\d_]+", sentence.lower()))
+        for phrase in own:
+            found[phrase].append(min(4, max(0, score)))
+    expected = {p: (len(x), sum(c < 2 for c in x), sum(c > 2 for c in x), pytest.approx(sum(x) / len(x))) for p, x in found.items()}
+    assert {r[0]: tuple(r)[1:] for r in an.entity_opinion_job(spark, data_dir).collect()} == expected
+
+
+def test_every_message_has_a_sentiment(spark, data_root):
+    rows = an.doc_sentiment(spark, f"{data_root}/odd").collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r[0] for r in duck_rows(f"{data_root}/odd", "SELECT doc_id FROM corpus")[1])

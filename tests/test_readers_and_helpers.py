@@ -21,7 +21,7 @@ def test_file_readers(spark, tmp_path):
     (tmp_path / "lab.txt").write_text("DESC:what is x: y\nHUM:who\n\n")
     lab = files.read_labeled(spark, str(tmp_path / "lab.txt")).orderBy("line_no").collect()
     assert [(r.label, r.body) for r in lab[:2]] == [("DESC", "what is x: y"), ("HUM", "who")]
-    assert len(lab) == 4
+    assert [(r.line_no, r.label, r.body) for r in lab[2:]] == [(2, "", None)]
     (tmp_path / "w.txt").write_text(" the, of\nand\nthe\n")
     words = {r.word: r.ord for r in files.read_wordlist(spark, str(tmp_path / "w.txt")).collect()}
     assert words == {"the": 1, "of": 2, "and": 3}

@@ -83,9 +83,10 @@ def find_contained(text: str, auto) -> list[tuple[int, int, str, int]]:
 
 
 def match_phrases(df: DataFrame, text_col: str, phrases: DataFrame, mode: str = "mentions",
-                  out_col: str = "matches", phrase_col: str = "phrase") -> DataFrame:
-    """Adds ``out_col`` (array of start, end, phrase, n) to every row of ``df``.
+                  out_col: str = "matches", phrase_col: str = "phrase", keep_text: bool = False) -> DataFrame:
+    """``out_col`` (array of start, end, phrase, n) for every row of ``df``, beside its other columns.
 
+    The text itself does not come back from the scan unless ``keep_text`` is set.
     ``phrases`` is a table of dictionary phrases; its distinct values are
     checked against ``PHRASE_LIMIT`` before they are shipped to the tasks.
     Offsets count Unicode code points from 0; ``end`` is exclusive.
@@ -98,7 +99,7 @@ def match_phrases(df: DataFrame, text_col: str, phrases: DataFrame, mode: str =
     words = sorted(r.p for r in distinct.collect())
     spark = df.sparkSession
     shipped = spark.sparkContext.broadcast(words)
-    schema = df.schema.simpleString()[len("struct<"):-1]
+    schema = (df if keep_text else df.drop(text_col)).schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema},{out_col}:{MATCH_TYPE}" if schema else f"{out_col}:{MATCH_TYPE}"
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +116,7 @@ def match_phrases(df: DataFrame, text_col: str, phrases: DataFrame, mode: str =
             pdf[out_col] = [
                 [{"start": s, "end": e, "phrase": p, "n": k} for s, e, p, k in row] for row in results
             ]
-            yield pdf
+            yield pdf if keep_text else pdf.drop(columns=text_col)
 
     return df.mapInPandas(scan, out_schema)
 

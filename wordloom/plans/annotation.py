@@ -9,26 +9,19 @@ can be passed instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import label_of_path, letter_terms, letter_terms_cased, whitespace_words
+from wordloom.operators.gazetteer import match_phrases
 from wordloom.operators.lookup import small
 from wordloom.plans.corpus_text import sentences_of
 from wordloom.plans.entities import typed_mentions
 from wordloom.plans.term_weights import pos_tagger
 from wordloom.session import work_path
 from wordloom.sources.sinks import save_table
-from wordloom.sources.store import commit, read_current
-from wordloom.sources.tables import read_table
-
-# Sentiment word list: lower-cased word and polarity, -2 (very negative) to +2.
-POLARITY = [
-    ("excellent", 2), ("wonderful", 2), ("love", 2), ("best", 2),
-    ("good", 1), ("great", 1), ("happy", 1), ("nice", 1), ("win", 1), ("won", 1), ("well", 1),
-    ("bad", -1), ("poor", -1), ("sad", -1), ("lose", -1), ("lost", -1), ("wrong", -1), ("fail", -1),
-    ("terrible", -2), ("awful", -2), ("hate", -2), ("worst", -2),
-]
+from wordloom.sources.store import append
+from wordloom.sources.tables import read_table, read_tables
 
 # Relation phrases: the predicates that the triple extractor looks for.
 RELATIONS = [
@@ -40,15 +33,22 @@ RELATIONS = [
 NEUTRAL = 2
 
 
-def polarity_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(POLARITY, "word string, polarity int")
+def word_polarity(sentiment_words: DataFrame) -> DataFrame:
+    """(word, polarity): the sum of the distinct polarities of each lower-cased word."""
+    distinct = sentiment_words.select(F.lower("word").alias("word"), "polarity").filter("polarity IS NOT NULL").distinct()
+    return distinct.groupBy("word").agg(F.sum("polarity").alias("polarity"))
+
+
+def _class_of(polarity: Column) -> Column:
+    """2 plus the polarities of all words, within 0 to 4."""
+    return F.least(F.lit(4), F.greatest(F.lit(0), F.lit(NEUTRAL) + F.coalesce(polarity, F.lit(0)))).cast("int")
 
 
 def sentiment_of(corpus: DataFrame, polarity: DataFrame) -> DataFrame:
     """(doc_id, sent_id, sentence, class): each message's longest sentence and its class.
 
     The longest sentence by characters (the first on ties) is the only one
-    scored: 2 plus the polarities of its words, clamped to 0..4.
+    scored.  A message without a sentence is neutral.
     """
     sents = sentences_of(corpus)
     longest = sents.groupBy("doc_id").agg(F.max_by(F.struct("sent_id", "sentence"),
@@ -56,9 +56,8 @@ def sentiment_of(corpus: DataFrame, polarity: DataFrame) -> DataFrame:
     longest = longest.select("doc_id", "s.sent_id", "s.sentence")
     words = longest.select("doc_id", F.explode(letter_terms("sentence")).alias("word"))
     scores = words.join(small(polarity), "word").groupBy("doc_id").agg(F.sum("polarity").alias("p"))
-    scored = longest.join(scores, "doc_id", "left")
-    cls = F.least(F.lit(4), F.greatest(F.lit(0), F.lit(NEUTRAL) + F.coalesce("p", F.lit(0))))
-    return scored.select("doc_id", "sent_id", "sentence", cls.cast("int").alias("class"))
+    scored = corpus.select("doc_id").join(longest, "doc_id", "left").join(scores, "doc_id", "left")
+    return scored.select("doc_id", "sent_id", "sentence", _class_of(F.col("p")).alias("class"))
 
 
 SENTIMENT_LABELS = ["very negative", "negative", "neutral", "positive", "very positive"]
@@ -66,11 +65,31 @@ SENTIMENT_LABELS = ["very negative", "negative", "neutral", "positive", "very po
 
 def doc_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, sent_id, class, label): sentiment class 0 to 4 of each message's longest sentence."""
-    scored = sentiment_of(read_table(spark, data_dir, "corpus"), polarity_table(spark))
+    corpus, words = read_tables(spark, data_dir, "corpus", "sentiment_words")
+    scored = sentiment_of(corpus, word_polarity(words))
     labels = F.array(*[F.lit(x) for x in SENTIMENT_LABELS])
     return scored.select("doc_id", "sent_id", "class", F.element_at(labels, F.col("class") + 1).alias("label"))
 
 
+def entity_opinions(corpus: DataFrame, gazetteer: DataFrame, polarity: DataFrame) -> DataFrame:
+    """(phrase, sentences, negative, positive, mean_class) for each gazetteer phrase that messages mention."""
+    found = match_phrases(sentences_of(corpus), "sentence", gazetteer, keep_text=True).filter(F.size("matches") > 0)
+    phrases = F.array_distinct(F.col("matches.phrase")).alias("phrases")
+    # Rows of one sentence stand in one partition, so they are summed up before they are moved.
+    words = found.select("doc_id", "sent_id", phrases, F.explode_outer(letter_terms("sentence")).alias("word"))
+    scores = words.join(small(polarity), "word", "left").groupBy("doc_id", "sent_id", "phrases").agg(F.sum("polarity").alias("p"))
+    rows = scores.select(F.explode("phrases").alias("phrase"), _class_of(F.col("p")).alias("class"))
+    return rows.groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("sentences"), F.count_if(F.col("class") < NEUTRAL).alias("negative"),
+        F.count_if(F.col("class") > NEUTRAL).alias("positive"), F.avg("class").alias("mean_class"))
+
+
+def entity_opinion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How favorable the sentences are that mention each named entity."""
+    corpus, gazetteer, words = read_tables(spark, data_dir, "corpus", "gazetteer", "sentiment_words")
+    return entity_opinions(corpus, gazetteer, word_polarity(words))
+
+
 # ------------------------------------------------------------- triple extraction
 
 _PUNCT_END = r"[,;:]$"
@@ -121,15 +140,14 @@ def extract_triples(sentences: DataFrame, relations: list[str] = RELATIONS) -> D
 def openie_extraction_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Extract triples from every corpus sentence and append them to an extraction table.
 
-    ``store_dir`` holds the extraction table (an atomically replaced store);
-    a new one is made when none is given.  Returns the table after the append.
+    ``store_dir`` holds the extraction table; a new one is made when none is
+    given.  Stored rows are not written again.  Returns the table after the append.
     """
     root = store_dir or work_path(spark, "extractions")
     corpus = read_table(spark, data_dir, "corpus")
     new = extract_triples(sentences_of(corpus)).withColumn("extracted_at", F.current_timestamp())
     new = new.select("doc_id", F.col("sent_id").cast("int"), "subject", "predicate", "object", "confidence", "extracted_at")
-    current = read_current(spark, root)
-    return commit(new if current is None else current.unionByName(new), root)
+    return append(new, root)
 
 
 # --------------------------------------------------------------- annotation job
@@ -154,7 +172,7 @@ def annotation_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     chains = mentions.withColumn("head", F.substring_index("phrase", " ", -1)).groupBy("doc_id", "ner", "head").agg(
         F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("phrase")).alias("phrases"))
     chains = save_table(chains, f"{root}/chains")
-    sentiment = save_table(sentiment_of(corpus, polarity_table(spark)), f"{root}/sentiment")
+    sentiment = save_table(sentiment_of(corpus, word_polarity(read_table(spark, data_dir, "sentiment_words"))), f"{root}/sentiment")
     per_doc = corpus.select("doc_id", label_of_path("path").alias("label"))
     n_tok = tokens.groupBy("doc_id").agg(F.count(F.lit(1)).alias("tokens"))
     n_men = mentions.groupBy("doc_id").agg(F.count(F.lit(1)).alias("mentions"))

@@ -84,7 +84,7 @@ def canonical_names(phrases: DataFrame, gazetteer: DataFrame) -> DataFrame:
     The canonical name is the longest contained gazetteer phrase, ties by
     the alphabetically first.
     """
-    found = match_phrases(phrases, "phrase", gazetteer, "contains")
+    found = match_phrases(phrases, "phrase", gazetteer, "contains", keep_text=True)
     ranked = F.sort_array(F.transform("matches", lambda m: F.struct((-F.length(m["phrase"])).alias("k"), m["phrase"].alias("p"))))
     best = found.filter(F.size("matches") > 0).select("phrase", F.get(ranked, 0)["p"].alias("canonical"))
     return best

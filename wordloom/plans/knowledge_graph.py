@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators.components import components
 from wordloom.operators.fixpoint import fixpoint, reachability
 from wordloom.operators.lookup import small
 from wordloom.session import bucketed_table, cut_lineage, drop_table, work_path
@@ -147,28 +148,49 @@ def object_facts_of(facts: DataFrame) -> DataFrame:
     return facts.filter(F.col("kind") == "Obj").select("subject", "predicate", "object").distinct()
 
 
+def property_reach(axioms: DataFrame) -> DataFrame:
+    """(a, b, turned): a fact with property ``a`` implies one with ``b``, its ends swapped if ``turned``.
+
+    Follows sub-property and inverse axioms in any number of steps; every
+    property with such an axiom implies itself.
+    """
+    sub, inv = _axioms(axioms, "subproperty"), _axioms(axioms, "inverse")
+    links = sub.withColumn("turn", F.lit(False)).union(inv.withColumn("turn", F.lit(True))).union(inv.select("b", "a", F.lit(True)))
+    # Each property is two nodes, one for each direction of a fact.
+    node = lambda name, turned: F.concat(F.when(turned, "-").otherwise("+"), name)
+    links = links.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("from"))
+    edges = links.select(node("a", F.col("from")).alias("src"), node("b", F.col("from") != F.col("turn")).alias("dst"))
+    reach = reachability(edges).filter(F.col("src").startswith("+")).select("src", "dst")
+    own = edges.select("src").filter(F.col("src").startswith("+")).select("src", F.col("src").alias("dst"))
+    name = lambda column: F.substring(column, F.lit(2), F.length(column))
+    return cut_lineage(reach.union(own).distinct().select(name("src").alias("a"), name("dst").alias("b"), F.col("dst").startswith("-").alias("turned")))
+
+
 def fact_closure(facts: DataFrame, axioms: DataFrame) -> DataFrame:
-    """(subject, predicate, object) closed under sub-property, inverse and transitivity."""
-    sub = small(_axioms(axioms, "subproperty"))
-    inv = small(_axioms(axioms, "inverse"))
-    trans = small(axioms.filter(F.col("kind") == "transitive").select(F.col("a").alias("predicate")).distinct())
+    """(subject, predicate, object) closed under sub-property, inverse and transitivity.
+
+    Sub-properties and inverses are closed on the schema, so one join applies
+    them.  Only facts of transitive properties take part in the rounds.
+    """
+    reach = small(property_reach(axioms))
+    transitive = small(axioms.filter(F.col("kind") == "transitive").select(F.col("a").alias("predicate")).distinct())
     key = ["subject", "predicate", "object"]
 
+    def implied(rows: DataFrame) -> DataFrame:
+        subject, other = F.when(F.col("turned"), F.col("object")).otherwise(F.col("subject")), F.when(F.col("turned"), F.col("subject")).otherwise(F.col("object"))
+        found = rows.join(reach, rows["predicate"] == reach["a"], "left")
+        return found.select(F.coalesce(subject, "subject").alias("subject"), F.coalesce("b", "predicate").alias("predicate"), F.coalesce(other, "object").alias("object"))
+
     def step(delta: DataFrame, known: DataFrame) -> DataFrame:
-        by_sub = delta.join(sub, delta["predicate"] == sub["a"]).select("subject", F.col("b").alias("predicate"), "object")
-        inv_fwd = delta.join(inv, delta["predicate"] == inv["a"]).select(
-            F.col("object").alias("subject"), F.col("b").alias("predicate"), F.col("subject").alias("object"))
-        inv_back = delta.join(inv, delta["predicate"] == inv["b"]).select(
-            F.col("object").alias("subject"), F.col("a").alias("predicate"), F.col("subject").alias("object"))
-        td = delta.join(trans, "predicate", "left_semi")
-        tk = known.join(trans, "predicate", "left_semi")
-        left = td.alias("d").join(tk.alias("k"), (F.col("d.predicate") == F.col("k.predicate")) & (F.col("d.object") == F.col("k.subject")))
-        right = tk.alias("k").join(td.alias("d"), (F.col("k.predicate") == F.col("d.predicate")) & (F.col("k.object") == F.col("d.subject")))
-        t1 = left.select(F.col("d.subject").alias("subject"), F.col("d.predicate").alias("predicate"), F.col("k.object").alias("object"))
-        t2 = right.select(F.col("k.subject").alias("subject"), F.col("k.predicate").alias("predicate"), F.col("d.object").alias("object"))
-        return by_sub.unionByName(inv_fwd).unionByName(inv_back).unionByName(t1).unionByName(t2)
-
-    return fixpoint(object_facts_of(facts), step, key)
+        new = delta.select("predicate", F.col("subject").alias("a"), F.col("object").alias("b"))
+        old = known.select("predicate", F.col("subject").alias("c"), F.col("object").alias("d"))
+        after = new.join(old, (new["predicate"] == old["predicate"]) & (F.col("b") == F.col("c"))).select(F.col("a").alias("subject"), new["predicate"], F.col("d").alias("object"))
+        before = new.join(old, (new["predicate"] == old["predicate"]) & (F.col("d") == F.col("a"))).select(F.col("c").alias("subject"), new["predicate"], F.col("b").alias("object"))
+        return implied(after.union(before).distinct()).join(transitive, "predicate", "left_semi")
+
+    given = cut_lineage(implied(object_facts_of(facts)).distinct())
+    chained = fixpoint(given.join(transitive, "predicate", "left_semi"), step, key)
+    return cut_lineage(given.union(implied(chained).select(*key)).distinct())
 
 
 def inferred_facts_of(facts: DataFrame, axioms: DataFrame) -> DataFrame:
@@ -342,38 +364,15 @@ SELECT node, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) A
 """
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """(node, component): the smallest node name of each connected component.
-
-    Labels start as the node itself; each round every node takes the
-    smallest label among itself and its neighbours, then jumps to the label
-    of its label, which shortens long paths by halves.  Rounds end when no
-    label changes.
-    """
-    und = edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))
-    und = cut_lineage(und.union(und.select("y", "x")).filter(F.col("x") != F.col("y")).distinct())
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(1_000_000):
-        neigh = und.join(labels, und["y"] == labels["node"]).select(F.col("x").alias("node"), "label")
-        best = labels.unionByName(neigh).groupBy("node").agg(F.min("label").alias("label"))
-        jump = best.alias("b").join(best.alias("l"), F.col("b.label") == F.col("l.node"), "left").select(
-            F.col("b.node").alias("node"), F.least(F.col("b.label"), F.coalesce(F.col("l.label"), F.col("b.label"))).alias("label"))
-        jump = cut_lineage(jump)
-        changed = jump.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = jump
-        if changed == 0:
-            return labels
-    raise RuntimeError("components did not converge")
-
-
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """(node, component, size) over the object facts, direction ignored."""
     facts = read_table(spark, data_dir, "kg_facts").filter(F.col("kind") == "Obj")
-    edges = facts.select(F.col("subject").alias("src"), F.col("object").alias("dst")).distinct()
-    labels = components(edges)
-    sizes = labels.groupBy(F.col("label").alias("component")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.withColumnRenamed("label", "component").join(sizes, "component").select("node", "component", "size")
+    # An individual linked only to itself has no component among the linked ones.
+    alone = facts.filter(F.col("subject") == F.col("object")).select(F.col("subject").alias("node"), F.col("subject").alias("component"))
+    found = components(facts, "subject", "object").unionByName(alone)
+    labels = cut_lineage(found.groupBy("node").agg(F.min("component").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 # ----------------------------------------------------------------- entity_rank

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wordloom.functions.text import label_of_path
 
@@ -23,21 +24,32 @@ def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """(doc_id, path, line_no, text): one document per line; blank lines count.
+    """(doc_id, path, line_no, text): one document per line; blank lines count, the end of the last line adds none.
 
-    Lines are numbered within each file by splitting the whole file, so the
-    numbering is exact; ``doc_id`` combines the path hash and the line number.
+    A large file is read by several tasks, each with a split of it.  Lines are
+    counted once per split, and numbered from 0 by those counts, so the numbers
+    do not depend on the splits; ``doc_id`` combines the path hash and the number.
     """
-    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1)).alias("line_no", "text"))
-    return lines.select(F.xxhash64("path", "line_no").alias("doc_id"), "path", "line_no", "text")
+    place = F.monotonically_increasing_id()
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"), place.alias("place"),
+        F.regexp_replace("value", "\r$", "").alias("text"),
+    )
+    # One row for each split of a file.
+    splits = lines.groupBy("path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.coalesce(F.sum("lines").over(Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = splits.select("path", "split", "first", before.alias("before"))
+    numbered = lines.join(splits, ["path", "split"]).withColumn("line_no", F.col("before") + F.col("place") - F.col("first"))
+    return numbered.select(F.xxhash64("path", "line_no").alias("doc_id"), "path", "line_no", "text")
 
 
 def read_labeled(spark: SparkSession, paths: str | list[str], sep: str = ":") -> DataFrame:
-    """(doc_id, path, line_no, label, text) from lines of 'label<sep>text', split at the first separator."""
+    """(doc_id, path, line_no, label, body) from lines of 'label<sep>text', split at the first separator."""
     lines = read_lines(spark, paths)
-    parts = F.split(F.col("text"), F.lit(sep), 2)
-    return lines.select("doc_id", "path", "line_no", F.get(parts, 0).alias("label"), F.get(parts, 1).alias("body"))
+    at = F.instr("text", sep)
+    label = F.when(at > 0, F.substring("text", F.lit(1), at - 1)).otherwise(F.col("text"))
+    body = F.when(at > 0, F.substring("text", at + len(sep), F.length("text")))
+    return lines.select("doc_id", "path", "line_no", label.alias("label"), body.alias("body"))
 
 
 def read_wordlist(spark: SparkSession, paths: str | list[str]) -> DataFrame:
