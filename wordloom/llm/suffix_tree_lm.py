@@ -61,12 +61,13 @@ class Lookup:
     """Values of 64-bit hashes; as these are spread evenly, their first bits tell about where each one stands."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        keys, first = np.unique(keys, return_index=True)
-        self.keys = np.append(keys, np.uint64(2**64 - 1))
-        self.values = np.append(values[first], 0)
+        # A key that comes twice has equal values, so it may stay.
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.values = np.append(values[order], 0)
         bits = max(1, len(keys).bit_length())
         self.shift = np.uint64(64 - bits)
-        self.begins = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+        self.begins = np.searchsorted(self.keys[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
     def of(self, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
         at = self.begins[keys >> self.shift]
