@@ -9,6 +9,7 @@ costs a recomputation of the current step.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -86,6 +87,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints of DataFrames that are no longer in use.
+
+    Spark deletes them when its driver collects garbage.  A driver with free
+    memory may put that off for half an hour, while long jobs fill the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def bucketed_table(df: DataFrame, key: str, buckets: int, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` bucketed by ``key`` under the checkpoint folder; return it and its table name.
 
