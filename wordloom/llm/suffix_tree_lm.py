@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.sampling import fold
 from wordloom.llm.textarrays import byte_view, lower_ascii, mix, pieces, prefix_codes, span_hashes, word_spans
-from wordloom.session import bucketed_table, cut_lineage, drop_table, work_path
+from wordloom.session import bucketed_table, cut_lineage, drop_table, release_finished, work_path
 from wordloom.sources.tables import table_path
 
 FOLDS, HELD_OUT = 7, 2
@@ -296,6 +296,7 @@ def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_i
         """Store what the parts are told, each part in its own bucket."""
         writer = rows.repartition(shards, "part").write.mode("append").option("compression", "zstd").option("path", path)
         writer.bucketBy(shards, "part").saveAsTable(known)
+        release_finished(spark)
 
     def with_known(work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         return by_part.cogroup(spark.table(known).filter("part >= 0").groupBy("part")).applyInArrow(work, schema)
