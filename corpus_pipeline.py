@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm import bpe, repeated_passages, source_mixing, text_dedup, toxicity
-from wordloom.session import work_path
+from wordloom.session import release_finished, work_path
 from wordloom.sources.tables import table_path
 
 # Documents whose rate falls short of 1 by less are drawn for certain.
@@ -34,6 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and texts without words stay; rows that repeat an id stay or go together.
     """
+    release_finished(spark)
     copies = text_dedup.near_equal_texts(docs).filter(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -43,6 +44,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts stay as they are; ids must not repeat.
     """
+    release_finished(spark)
     cut = repeated_passages.remove_repeats(docs).filter("n_removed > 0").select("doc_id", "kept")
     # Replacement characters of the text itself are set aside, since cut characters turn into them.
     mark, aside = F.lit("\ufffd"), F.lit("\ufdd0")
@@ -61,6 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     the other domains are learned, each weighted by its documents still here.
     Null texts are mixed by the weights of the domains.
     """
+    release_finished(spark)
     labels = source_mixing.quality_domains(spark.read.parquet(table_path(sf_dir, "labels"))).filter("domain != 'toxic'")
     labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     rates = source_mixing.mix_documents(docs, labels, whole="good").groupBy("doc_id").agg(F.max("rate").alias("_rate"))
