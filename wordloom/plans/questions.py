@@ -31,24 +31,6 @@ ROUTE_RULES = [
 ]
 DEFAULT_ROUTE = "TRIPLES"
 
-# Entity-type names routing, in priority order: substring of the lower-cased
-# question -> entity type.
-TYPE_NAME_ROUTES = [
-    ("location", "LOCATION"),
-    ("organization", "ORGANIZATION"),
-    ("date", "DATE"),
-    ("money", "MONEY"),
-    ("person", "PERSON"),
-    ("time", "TIME"),
-]
-
-
-def route_by_type_name(question):
-    """The entity type whose name the lower-cased question contains first, else null."""
-    from wordloom.operators.rules import first_match
-
-    return first_match(F.lower(question), TYPE_NAME_ROUTES)
-
 
 def answer_faq(questions: DataFrame, faq: DataFrame) -> DataFrame:
     """(q_id, answer): stored answers whose question equals the asked one, ignoring case and spacing.
