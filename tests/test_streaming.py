@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import normalized
+from tests.oracle import assert_same, normalized
 from wordloom.plans.lexical import reply_edges
+from wordloom.sources import store
 from wordloom.sources.tables import read_table
 from wordloom.streaming import jobs
 
@@ -48,7 +49,44 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     _same(dedup, spark.read.parquet(f"{flat}/extractions.parquet").select(*jobs.EXTRACTION_COLUMNS).distinct())
 
 
+def test_upserts_write_only_their_rows(spark, tmp_path):
+    root, want = str(tmp_path / "t"), {}
+    for i in range(store.MERGE_PARTS + 3):
+        rows = [(0, i), (i, None), (None, i)][i == 0:]
+        want.update(rows)
+        changed = spark.createDataFrame(rows, "k int, v int")
+        assert dict(map(tuple, store.upsert(changed, root, ["k"]).collect())) == want
+        last = store.current_parts(spark, root)[-1]
+        assert "/v0-" not in last or spark.read.parquet(last).count() == len(rows)
+        if i % 4 == 0:  # a repeated batch changes nothing for readers
+            store.upsert(changed, root, ["k"])
+    assert len(store.current_parts(spark, root)) < store.MERGE_PARTS
+    assert dict(map(tuple, store.read_newest(spark, root, ["k"]).collect())) == want
+
+
+def test_a_batch_is_appended_once(spark, tmp_path):
+    root = str(tmp_path / "t")
+    for batch in (0, 0, 1, 1, 2, 0):
+        store.append(spark.createDataFrame([(batch,)], "v int"), root, batch)
+    assert sorted(r.v for r in store.read_current(spark, root).collect()) == [0, 1, 2]
+
+
+def test_question_answers_go_on_after_a_restart(spark, data_root, tmp_path):
+    source, flat, out = f"{data_root}/odd", tmp_path / "flat", str(tmp_path / "out")
+    flat.mkdir()
+    for name in ("stored_answers", "kg_facts", "kg_axioms"):
+        (flat / f"{name}.parquet").symlink_to(f"{source}/{name}.parquet")
+    questions = spark.read.parquet(f"{source}/questions.parquet")
+    for part in questions.randomSplit([0.5, 0.5], seed=5):
+        part.coalesce(2).write.parquet(f"{flat}/questions.parquet", mode="append")
+        answers = jobs.stream_question_answering(spark, str(flat), out)
+    assert_same(answers, source, jobs.STREAM_QUESTION_ANSWERING_SQL)
+    left = questions.join(answers, "q_id", "left_anti").select("q_id", "question")
+    _same(store.read_current(spark, f"{out}/open"), left)
+
+
 SQL_CASES = [
+    ("stream_question_answering", jobs.stream_question_answering, jobs.STREAM_QUESTION_ANSWERING_SQL),
     ("stream_route_counts_hourly", jobs.stream_route_counts_hourly, jobs.STREAM_ROUTE_COUNTS_SQL),
     ("stream_extraction_dedup", jobs.stream_extraction_dedup, jobs.STREAM_EXTRACTION_DEDUP_SQL),
     ("stream_subject_first_seen", jobs.stream_subject_first_seen, jobs.STREAM_SUBJECT_FIRST_SEEN_SQL),
@@ -59,6 +97,4 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_matches_sql(spark, sf_dir, name, job, sql):
-    from tests.oracle import assert_same
-
     assert_same(job(spark, sf_dir), sf_dir, sql)

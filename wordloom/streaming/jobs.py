@@ -4,9 +4,10 @@ Each job reads a table folder as a file stream (a few files per micro-batch),
 keeps its progress and state in a checkpoint under the shared checkpoint
 folder, and writes to a sink that tolerates replays:
 
-- aggregates run in update mode and are upserted per batch into an
-  atomically replaced table (replaying a batch writes the same rows again);
-- appends go to Spark's file sink, whose commit log makes them exactly once.
+- aggregates run in update mode, and each batch adds only its changed rows to a
+  table read by newest row (replaying a batch stores the same rows again);
+- appends go to Spark's file sink, whose commit log makes them exactly once, or
+  to a stored table that knows the last batch it took.
 
 ``run_until_caught_up`` drives a query with an available-now trigger, so the
 same code serves a continuous deployment (another trigger) and a catch-up
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import label_of_path, whitespace_words
+from wordloom.plans.knowledge_graph import fact_closure
 from wordloom.plans.lexical import parse_replies
-from wordloom.plans.questions import route_expr
+from wordloom.plans.questions import KG_WHO_ANSWERS_SQL, STORED_ANSWERS_SQL, route_expr, who_links
 from wordloom.session import work_path
-from wordloom.sources.store import commit, is_file, read_current
-from wordloom.sources.tables import table_path
+from wordloom.sources.sinks import save_table
+from wordloom.sources.store import append, is_file, merge_distinct, read_current, read_newest, upsert
+from wordloom.sources.tables import read_table, table_path
 
 MAX_FILES_PER_TRIGGER = 1
 
@@ -41,13 +44,6 @@ def table_stream(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(stream_path(spark, path))
 
 
-def upsert(batch: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``keys`` present in ``batch`` and commit a new version."""
-    current = read_current(batch.sparkSession, root)
-    rows = batch if current is None else current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    return commit(rows, root)
-
-
 def run_until_caught_up(query_builder) -> None:
     """Start a streaming writer with an available-now trigger and wait for it."""
     q = query_builder.trigger(availableNow=True).start()
@@ -61,8 +57,8 @@ def _upsert_sink(df: DataFrame, root: str, keys: list[str]):
     return df.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(each)
 
 
-def _result(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    current = read_current(spark, f"{root}/table")
+def _result(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    current = read_newest(spark, f"{root}/table", keys)
     return current if current is not None else spark.createDataFrame([], schema)
 
 
@@ -92,7 +88,7 @@ def stream_route_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str
     root = out_dir or work_path(spark, "route_counts_hourly")
     counts = route_counts_hourly(table_stream(spark, table_path(data_dir, "questions")))
     run_until_caught_up(_upsert_sink(counts, root, ["window_start", "route"]))
-    return _result(spark, root, "window_start timestamp, route string, n bigint")
+    return _result(spark, root, ["window_start", "route"], "window_start timestamp, route string, n bigint")
 
 
 # ------------------------------------------------------------ extraction dedup
@@ -103,17 +99,20 @@ EXTRACTION_COLUMNS = ["doc_id", "sent_id", "subject", "predicate", "object", "co
 def stream_extraction_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each extraction row once, however often or late it arrives.
 
-    Deduplication keys on all seven columns and keeps its keys in the
-    checkpointed state store (no watermark, since a copy may arrive any time
-    later); the file sink's commit log makes appends exactly once.
+    Rows are equal if all seven columns are.  The table itself is the memory of
+    what was loaded: each batch is compared with the stored rows of its own time
+    range, so no state grows with the stream, and a replayed batch adds nothing.
     """
     root = out_dir or work_path(spark, "extraction_dedup")
     rows = table_stream(spark, table_path(data_dir, "extractions")).select(*EXTRACTION_COLUMNS)
-    deduped = rows.dropDuplicates(EXTRACTION_COLUMNS)
-    writer = deduped.writeStream.format("parquet").option("path", f"{root}/table").option(
-        "checkpointLocation", f"{root}/checkpoint").outputMode("append")
-    run_until_caught_up(writer)
-    return spark.read.parquet(f"{root}/table")
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        if not batch.isEmpty():
+            merge_distinct(batch, f"{root}/table", time="extracted_at")
+
+    run_until_caught_up(rows.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(each))
+    stored = read_current(spark, f"{root}/table")
+    return stored if stored is not None else spark.createDataFrame([], rows.schema)
 
 
 # ---------------------------------------------------------- subject first seen
@@ -127,7 +126,7 @@ def stream_subject_first_seen(spark: SparkSession, data_dir: str, out_dir: str |
     root = out_dir or work_path(spark, "subject_first_seen")
     agg = subject_first_seen(table_stream(spark, table_path(data_dir, "extractions")))
     run_until_caught_up(_upsert_sink(agg, root, ["subject"]))
-    return _result(spark, root, "subject string, first_at timestamp, n bigint")
+    return _result(spark, root, ["subject"], "subject string, first_at timestamp, n bigint")
 
 
 # --------------------------------------------------------- group activity daily
@@ -144,7 +143,7 @@ def stream_group_activity_daily(spark: SparkSession, data_dir: str, out_dir: str
     root = out_dir or work_path(spark, "group_activity_daily")
     agg = group_activity_daily(table_stream(spark, table_path(data_dir, "corpus")))
     run_until_caught_up(_upsert_sink(agg, root, ["day", "label"]))
-    return _result(spark, root, "day date, label string, messages bigint, words bigint")
+    return _result(spark, root, ["day", "label"], "day date, label string, messages bigint, words bigint")
 
 
 # --------------------------------------------------------- concept edge ingest
@@ -164,6 +163,53 @@ def stream_concept_edges_ingest(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{root}/edges")
 
 
+# ---------------------------------------------------------- question answering
+
+def answer_batch(questions: DataFrame, stored: DataFrame, graph: DataFrame, axioms: DataFrame) -> DataFrame:
+    """(q_id, question, source, answer): every answer to each question; one row of nulls if there is none.
+
+    ``stored`` holds (key, answer) by lower-cased question, ``graph`` (predicate,
+    value, subject) by property and lower-cased object.  The graph is asked only
+    where no stored answer fits.  A question text is looked up once, however
+    often it was asked.
+    """
+    texts = questions.select(F.lower("question").alias("key")).filter("key IS NOT NULL").distinct()
+    known = texts.join(stored, "key").select("key", F.lit("stored").alias("source"), "answer")
+    others = texts.join(stored, "key", "left_anti").select(F.col("key").alias("q_id"), F.col("key").alias("question"))
+    found = who_links(others, axioms).join(graph, ["predicate", "value"])
+    found = found.select(F.col("q_id").alias("key"), F.lit("graph").alias("source"), F.col("subject").alias("answer")).distinct()
+    asked = questions.select("q_id", "question", F.lower("question").alias("key"))
+    return asked.join(known.unionByName(found), "key", "left").select("q_id", "question", "source", "answer")
+
+
+def stream_question_answering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(q_id, source, answer): answers to questions as they arrive, from stored answers or else the graph.
+
+    Questions that stay open, null ones included, go to the table ``open``.
+    The closed graph and the stored answers are prepared once per start.  Each
+    question is answered by itself, so order and grouping of arrivals do not
+    matter; both tables know the last batch they took, so a restart neither
+    loses nor repeats a row.
+    """
+    root, prepared = out_dir or work_path(spark, "question_answering"), work_path(spark, "answer_sources")
+    axioms = read_table(spark, data_dir, "kg_axioms")
+    stored = read_table(spark, data_dir, "stored_answers").filter("question IS NOT NULL AND answer IS NOT NULL")
+    stored = save_table(stored.select(F.lower("question").alias("key"), "answer").distinct(), f"{prepared}/stored")
+    graph = fact_closure(read_table(spark, data_dir, "kg_facts"), axioms)
+    graph = save_table(graph.select("predicate", F.lower("object").alias("value"), "subject").distinct(), f"{prepared}/graph")
+
+    def each(batch: DataFrame, epoch_id: int) -> None:
+        answered = answer_batch(batch, stored, graph, axioms).persist()
+        append(answered.filter("source IS NOT NULL").select("q_id", "source", "answer"), f"{root}/answers", epoch_id)
+        append(answered.filter("source IS NULL").select("q_id", "question"), f"{root}/open", epoch_id)
+        answered.unpersist()
+
+    questions = table_stream(spark, table_path(data_dir, "questions")).select("q_id", "question")
+    run_until_caught_up(questions.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(each))
+    answers = read_current(spark, f"{root}/answers")
+    return answers if answers is not None else spark.createDataFrame([], "q_id bigint, source string, answer string")
+
+
 # SQL stating the final tables, over the whole stored input.
 STREAM_ROUTE_COUNTS_SQL = r"""
 WITH w AS (SELECT asked_at, regexp_extract_all(upper(question), '\p{L}+') AS ws FROM questions WHERE question IS NOT NULL)
@@ -196,3 +242,9 @@ x AS (SELECT resp_id, i, es -> CAST(i AS INTEGER) AS e FROM v, LATERAL (SELECT u
 SELECT resp_id, CAST(i AS INTEGER) AS idx, e ->> 'start' AS start, e ->> 'rel' AS rel, e ->> 'end' AS "end",
        CAST(e ->> 'weight' AS DOUBLE) AS weight FROM x
 """
+
+STREAM_QUESTION_ANSWERING_SQL = f"""
+WITH s AS ({STORED_ANSWERS_SQL}), g AS ({KG_WHO_ANSWERS_SQL})
+SELECT DISTINCT q_id, 'stored' AS source, answer FROM s
+UNION ALL SELECT DISTINCT q_id, 'graph', subject FROM g WHERE q_id NOT IN (SELECT q_id FROM s)
+"""
