@@ -133,27 +133,38 @@ def test_entity_components(spark, data_root, folder):
     assert got == expected
 
 
-def test_entity_rank_matches_power_iteration(spark, sf_dir):
-    facts, _, _ = _load(sf_dir)
-    obj = facts[facts.kind == "Obj"][["subject", "object"]].drop_duplicates()
-    nodes = sorted(set(obj.subject) | set(obj.object))
+def _power_iteration(edges):
+    nodes = sorted({x for edge in edges for x in edge})
     ix = {x: i for i, x in enumerate(nodes)}
     n = len(nodes)
     out = np.zeros(n)
-    for s in obj.subject:
+    for s, _ in edges:
         out[ix[s]] += 1
     r = np.full(n, 1.0 / n)
     for _ in range(20):
         nxt = np.zeros(n)
-        for s, o in zip(obj.subject, obj.object):
+        for s, o in edges:
             nxt[ix[o]] += r[ix[s]] / out[ix[s]]
         r = 0.15 / n + 0.85 * (nxt + r[out == 0].sum() / n)
+    return dict(zip(nodes, r))
+
+
+def test_entity_rank_matches_power_iteration(spark, sf_dir):
+    facts, _, _ = _load(sf_dir)
+    obj = facts[facts.kind == "Obj"]
     got = {row.node: row.rank for row in kg.entity_rank(spark, sf_dir).collect()}
-    assert len(got) == n
-    assert max(abs(got[x] - r[ix[x]]) for x in nodes) < 1e-9
+    assert got == pytest.approx(_power_iteration(set(zip(obj.subject, obj.object))), abs=1e-9)
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_rank_with_a_source_split_over_buckets(spark):
+    edges = [("hub", f"n{i}") for i in range(500)] + [(f"n{i}", "hub") for i in range(0, 500, 3)] + [("n1", "n1"), ("n2", "n4")]
+    rows = spark.createDataFrame(edges + edges[:9], "src string, dst string")
+    got = {row.node: row.rank for row in kg.page_rank(rows, edges_per_piece=60).collect()}
+    assert got == pytest.approx(_power_iteration(edges), abs=1e-12)
+    assert kg.page_rank(rows.limit(0), rounds=2).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_owl_round_trip(spark, data_root, folder, tmp_path):
     data_dir = f"{data_root}/{folder}"

@@ -7,8 +7,7 @@ costs at most one round.  The known rows are the union of the checkpointed
 rounds; every few rounds that union is compacted into one checkpoint, so
 the plan stays small without rewriting all known rows every round.  The loop
 ends when a round finds nothing new, which happens on any finite graph,
-cycles included; a round count beyond the number of nodes means a bug, and
-raises.
+cycles included.
 """
 
 from __future__ import annotations
@@ -49,14 +48,11 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         F.col("a").isNotNull() & F.col("b").isNotNull()
     ).distinct()
     e = cut_lineage(e)
-    n_nodes = e.select(F.col("a").alias("x")).union(e.select("b")).distinct().count()
     frontier = cut_lineage(e.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).alias("hops")))
     known = _Known(frontier)
     hops = 1
     while not frontier.isEmpty():
         hops += 1
-        if hops > n_nodes + 1:
-            raise RuntimeError("closure did not converge")
         step = frontier.join(e, frontier["dst"] == e["a"]).select(frontier["src"], e["b"].alias("dst")).distinct()
         new = step.join(known.all().select("src", "dst"), ["src", "dst"], "left_anti")
         frontier = cut_lineage(new.withColumn("hops", F.lit(hops)))
@@ -64,7 +60,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     return known.all()
 
 
-def fixpoint(seed: DataFrame, step, key: list[str], max_rounds: int = 10_000) -> DataFrame:
+def fixpoint(seed: DataFrame, step, key: list[str]) -> DataFrame:
     """Least fixpoint of ``step`` from ``seed``.
 
     ``step(delta, known)`` returns rows derived from the newest rows; rows
@@ -72,11 +68,7 @@ def fixpoint(seed: DataFrame, step, key: list[str], max_rounds: int = 10_000) ->
     """
     delta = cut_lineage(seed.select(*key).distinct())
     known = _Known(delta)
-    rounds = 0
     while not delta.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("fixpoint did not converge")
         everything = known.all()
         derived = step(delta, everything).select(*key).distinct()
         delta = cut_lineage(derived.join(everything, key, "left_anti"))

@@ -381,31 +381,42 @@ ROUNDS = 20
 DAMPING = 0.85
 
 
-def page_rank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+# Edges of one source that a task joins at most, give or take chance; a source with more is split.
+EDGES_PER_PIECE = 200_000
+
+
+def page_rank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
+              edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
     """(node, rank) after ``rounds`` rounds; dangling mass is spread evenly.
 
-    Edges, the largest input, are written once as a table bucketed by
-    source, so no round shuffles them: a round moves only the ranks (one row
-    per node) to the edge buckets and the partially summed contributions by
-    target.  The dangling mass is a one-row aggregate, and each round's
-    ranks are checkpointed to cut the lineage.
+    Edges, the largest input, are written once as a table bucketed by source,
+    so no round shuffles them.  The edges of a source with very many are split
+    over several buckets, each of which gets a copy of its rank.  A round moves
+    the ranks to the edges, and the partially summed contributions together with
+    the nodes to their new ranks, which are checkpointed.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e, e_table = bucketed_table(edges.select("src", "dst").distinct(), "src", parts, "rank_edges")
-    nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).distinct()
-    outdeg = e.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
-    base = cut_lineage(nodes.join(outdeg, "node", "left").fillna(0, subset=["deg"]))
-    n = base.count()
-    ranks = cut_lineage(base.select("node", "deg", F.lit(1.0 / n).alias("rank")))
-    for _ in range(rounds):
-        share = ranks.filter(F.col("deg") > 0).select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("s"))
-        incoming = e.join(share, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("s").alias("inc"))
-        dangling = ranks.filter(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        nxt = ranks.select("node", "deg").join(incoming, "node", "left").crossJoin(F.broadcast(dangling))
-        nxt = nxt.select("node", "deg", (F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("inc"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"))
-        ranks = cut_lineage(nxt)
+    pairs = cut_lineage(edges.select("src", "dst").distinct())
+    sources = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    pieces = F.ceil(F.col("deg") / edges_per_piece).cast("int")
+    hubs = small(sources.select("src", pieces.alias("pieces")).filter("pieces > 1"))
+    piece = F.coalesce(F.pmod(F.xxhash64("dst"), "pieces"), F.lit(0)).cast("int")
+    e, e_table = bucketed_table(pairs.join(hubs, "src", "left").select("src", piece.alias("piece"), "dst"),
+                                ["src", "piece"], parts, "rank_edges")
+    nodes = sources.select(F.col("src").alias("node"), "deg").union(pairs.select("dst", F.lit(0).cast("long")))
+    nodes = cut_lineage(nodes.groupBy("node").agg(F.max("deg").alias("deg")))
+    n = nodes.count()
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n) if n else F.lit(0.0))
+    for _ in range(rounds if n else 0):
+        share = ranks.filter("deg > 0").select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"),
+                                               F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+        moved = e.join(share, ["src", "piece"]).select(F.col("dst").alias("node"), F.lit(0).cast("long").alias("deg"), "share")
+        got = moved.union(ranks.select("node", "deg", F.lit(0.0))).groupBy("node").agg(
+            F.max("deg").alias("deg"), F.sum("share").alias("share"))
+        dangling = ranks.filter("deg = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling"))
+        rank = F.lit((1 - damping) / n) + damping * (F.col("share") + F.col("dangling") / n)
+        ranks = cut_lineage(got.crossJoin(F.broadcast(dangling)).select("node", "deg", rank.alias("rank")))
     drop_table(spark, e_table)
     return ranks.select("node", "rank")
 

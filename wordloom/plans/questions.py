@@ -285,7 +285,7 @@ def kg_links(questions: DataFrame, facts: DataFrame, types: DataFrame, axioms: D
     """(q_id, property, kind, value, individual) for questions that name a property.
 
     The property is the declared one named by the longest run of question
-    words joined by '_' (1 to 3 words, the last word excluded), else the one
+    words joined by '_' (the last word excluded), else the one
     whose '_'-separated name contains the last such word; ties go to the
     alphabetically first.  The value is the last word; ``individual`` is the
     graph name it matches case-insensitively, if any.
@@ -295,19 +295,18 @@ def kg_links(questions: DataFrame, facts: DataFrame, types: DataFrame, axioms: D
     words = words.filter(F.size("w") >= 2)
     pos = words.select("q_id", "w", F.posexplode(F.slice("w", 1, F.size("w") - 1)).alias("i", "word"))
     props = small(declared_properties(axioms))
-    grams = []
-    for n in (1, 2, 3):
-        g = F.array_join(F.slice("w", F.col("i") + 1, F.lit(n)), "_")
-        fits_n = F.col("i") + n <= F.size("w") - 1
-        grams.append(pos.filter(fits_n).select("q_id", "w", g.alias("property"), F.lit(n).alias("n"), "i"))
-    exact = grams[0].unionByName(grams[1]).unionByName(grams[2]).join(props, "property")
-    exact = exact.select("q_id", "w", "property", "kind", (F.col("n") * 1000 + F.col("i")).alias("score"))
+    # A run of words can only be a property's name if both begin alike.
+    begin = F.substring_index("property", "_", 1)
+    near = pos.join(props.withColumn("begin", begin), F.substring_index("word", "_", 1) == F.col("begin"))
+    run = F.slice("w", F.col("i") + 1, F.size("w") - 1 - F.col("i"))
+    named = F.filter(F.sequence(F.lit(1), F.size(run)), lambda n: F.array_join(F.slice(run, 1, n), "_") == F.col("property"))
+    exact = near.select("q_id", "w", "property", "kind", F.get(named, 0).alias("n"), "i").filter("n IS NOT NULL")
     parts = props.select("property", "kind", F.explode(F.split("property", "_")).alias("word"))
     loose = pos.filter(~F.col("word").isin(*LINK_SKIP_WORDS)).join(parts, "word").select(
-        "q_id", "w", "property", "kind", F.col("i").alias("score"))
+        "q_id", "w", "property", "kind", F.lit(0).alias("n"), "i")
     cands = exact.unionByName(loose)
     best = cands.groupBy("q_id").agg(F.min_by(F.struct("property", "kind", "w"),
-                                              F.struct(-F.col("score"), F.col("property"))).alias("b"))
+                                              F.struct(-F.col("n"), -F.col("i"), F.col("property"))).alias("b"))
     linked = best.select("q_id", "b.property", "b.kind", F.element_at("b.w", -1).alias("value"))
     names = facts.select(F.col("subject").alias("name")).union(
         facts.filter(F.col("kind") == "Obj").select("object")).union(types.select("individual")).distinct()

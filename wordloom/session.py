@@ -97,7 +97,7 @@ def release_finished(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def bucketed_table(df: DataFrame, key: str, buckets: int, name: str) -> tuple[DataFrame, str]:
+def bucketed_table(df: DataFrame, key: str | list[str], buckets: int, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` bucketed by ``key`` under the checkpoint folder; return it and its table name.
 
     Two tables bucketed the same way join on the key without shuffling
