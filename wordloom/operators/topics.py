@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wordloom.session import bucketed_table, cut_lineage, drop_table, release_finished
 
 # Rows of term counts in a part of the documents, which one task handles at a time.
-PART_ROWS = 100_000
+PART_ROWS = 50_000
 # Steps that infer the mixture of a document in each round.
 MIXTURE_STEPS = 10
 # Counts added to each topic of a document and to each term of a topic.
@@ -43,26 +43,26 @@ class Topics:
         return self.counts.select("term_id", F.explode(F.array(*parts)).alias("w")).select("w.topic", "term_id", "w.weight")
 
 
-def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Sums of rows by group number."""
-    return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
-
-
 def infer(docs: np.ndarray, terms: np.ndarray, n: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """What each term gains per topic, and the log likelihood, from rows (document, term, n).
 
+    Documents and terms are numbered from 0 without gaps.
     ``weights`` has the probability of each term (row) in each topic (column).
     """
+    order = np.argsort(docs, kind="stable")
+    docs, terms, n = docs[order], terms[order], n[order]
+    first = np.flatnonzero(np.diff(docs, prepend=-1))
     given = weights[terms]
-    mix = np.full((docs.max() + 1, weights.shape[1]), 1.0 / weights.shape[1])
+    mix = np.full((len(first), weights.shape[1]), 1.0 / weights.shape[1])
     for _ in range(MIXTURE_STEPS):
-        joint = mix[docs] * given
-        share = joint * (n / joint.sum(axis=1))[:, None]
-        mix = _sums(share, docs, len(mix)) + TOPIC_PRIOR
+        likely = np.einsum("rk,rk->r", mix[docs], given)
+        mix = mix * np.add.reduceat(given * (n / likely)[:, None], first, axis=0) + TOPIC_PRIOR
         mix /= mix.sum(axis=1)[:, None]
     joint = mix[docs] * given
     likely = joint.sum(axis=1)
-    return _sums(joint * (n / likely)[:, None], terms, len(weights)), float((n * np.log(likely)).sum())
+    joint *= (n / likely)[:, None]
+    gained = np.stack([np.bincount(terms, column, len(weights)) for column in joint.T], axis=1)
+    return gained, float((n * np.log(likely)).sum())
 
 
 def _learn(columns: list[str], scale: np.ndarray):
