@@ -6,10 +6,10 @@ follows it diverges enough from what follows its shorter suffix.  Its
 distribution is smoothed towards that suffix's.  A word is scored in the state of
 the longest kept context before it.
 
-The tree grows with the texts, so it stays distributed.  The texts are dealt into
-parts.  Each part asks the shards that own its word sequences how often all texts
-use them, once for each distinct sequence, and gets back what it cannot know
-itself.  Words come first, then longer sequences, only where the context is
+The tree grows with the texts, so it stays distributed.  The texts are cut into
+words once and stored in parts, each word as its number in the part.  Each part
+asks the shards that own its word sequences how often all texts use them, once
+for each distinct sequence, and gets back what it cannot know itself.  Words come first, then longer sequences, only where the context is
 frequent and the shorter sequence may be used elsewhere.  As a sequence is the
 context of the word after it, its count serves twice.  The answers are stored by
 part, like the texts, so that no later step moves them again.
@@ -18,6 +18,7 @@ part, like the texts, so that no later step moves them again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,92 +39,35 @@ LEAST_COUNT = 5
 DIVERGENCE = 2.0
 # The shorter suffix's distribution weighs as this power of a context's count; its different followers grow about so.
 SPREAD = 0.75
-# Hash that stands for the end of a text among those of words, and before its first word.
+# Gains are summed as whole multiples of this part of a nat, so that their order doesn't matter.
+_UNITS = 1 << 10
+# Hash that stands for the end of a text among those of words, and before its first word.  Hashes have 63 bits.
 _END_WORD = np.uint64(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_GATHERED = 2_000_000
-_PART_BYTES = 16 << 20
+_ONE = np.uint64(1)
+_PART_BYTES, _RUN_TOKENS = 32 << 20, 1 << 18
 _ASKED = "shard int, part long, keys binary, counts binary"
 _KNOWN = "part long, kept boolean, keys binary, counts binary"
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(word hashes, rows) with one end after the words of each text."""
+def tokens(texts: pa.Array) -> np.ndarray:
+    """The hashes of the words of all texts, with one end after those of each text."""
     data, offsets = byte_view(texts)
     data = lower_ascii(data)
     starts, ends, rows = word_spans(data, offsets)
-    words = span_hashes(prefix_codes(data), starts, ends)
-    places = np.cumsum(np.bincount(rows, minlength=len(texts)))
-    return np.insert(words, places, _END_WORD), np.insert(rows, places, np.arange(len(texts)))
-
-
-class Lookup:
-    """Values of 64-bit hashes; as these are spread evenly, their first bits tell about where each one stands."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        # A key that comes twice has equal values, so it may stay.
-        order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
-        self.values = np.append(values[order], 0)
-        bits = max(1, len(keys).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.begins = np.searchsorted(self.keys[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
-
-    def of(self, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
-        at = self.begins[keys >> self.shift]
-        behind = np.flatnonzero(self.keys[at] < keys)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self.keys[at[behind]] < keys[behind]]
-        return np.where(self.keys[at] == keys, self.values[at], default)
-
-
-def _before(values: np.ndarray, rows: np.ndarray, first) -> np.ndarray:
-    """The value of the token before each one; ``first`` for the first of each text."""
-    moved = np.full_like(values, first)
-    moved[1:] = np.where(rows[1:] == rows[:-1], values[:-1], moved[1:])
-    return moved
-
-
-def _token_runs(rows: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """(texts, words, rows, learns) for runs of a part's texts."""
-    for batch in rows.combine_chunks().to_batches():
-        for start, stop in pieces(batch.column("text")):
-            run = batch.slice(start, stop - start)
-            words, texts = tokens(run.column("text"))
-            yield run, words, texts, np.asarray(run.column("learns")).astype(bool)[texts]
-
-
-def _sequences(
-    words: np.ndarray, texts: np.ndarray, learns: np.ndarray, known: Lookup, depth: int, counted: int = DEPTH
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """(contexts, their counts, sequences, their counts) for each length of context from 0 to ``depth``.
-
-    A sequence is a context and the word after it.  Its count is 0 where the
-    context is too rare, or longer than ``counted``.  A sequence that nothing was
-    told of occurs only here: once if the text is learned from, else never.
-    """
-    keys, counts = words, known.of(words, learns)
-    yield np.zeros_like(words), np.zeros_like(counts), keys, counts
-    begins = counts[words == _END_WORD].max(initial=0)
-    for length in range(1, depth + 1):
-        contexts = _before(keys, texts, _END_WORD if length == 1 else 0)
-        uses = _before(counts, texts, begins if length == 1 else 0)
-        keys, counts = mix(contexts * _ODD + words), np.zeros_like(uses)
-        if length <= counted:
-            some = np.flatnonzero(uses >= LEAST_COUNT)
-            counts[some] = known.of(keys[some], learns[some])
-        yield contexts, uses, keys, counts
+    words = span_hashes(prefix_codes(data), starts, ends) >> _ONE
+    return np.insert(words, np.cumsum(np.bincount(rows, minlength=len(texts))), _END_WORD)
 
 
 def _bytes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones and so on: small numbers shrink well that way."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Compressed values: the first bytes of all, then the second ones and so on, as small numbers shrink well that way."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _values(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, planes.size // np.dtype(kind).itemsize).T).view(kind).ravel()
 
 
 def _key_bytes(keys: np.ndarray) -> bytes:
@@ -131,12 +75,16 @@ def _key_bytes(keys: np.ndarray) -> bytes:
     return _bytes(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _packed(part: int, shards: int, keys: np.ndarray, values: np.ndarray) -> list[tuple]:
-    """Rows (shard, part, keys, values) of distinct ascending keys, by the shard that owns each."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    return [(k, part, _key_bytes(keys[order[a:b]]), _bytes(values[order[a:b]])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_values(data, np.uint64), dtype=np.uint64)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_values(x, kind) for x in column.to_pylist())])
+
+
+def _joined_keys(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *map(_keys, column.to_pylist())])
 
 
 def _table(rows: list[tuple], names: str = "shard part keys counts") -> pa.Table:
@@ -145,57 +93,188 @@ def _table(rows: list[tuple], names: str = "shard part keys counts") -> pa.Table
     return pa.table({name: pa.array(x, kinds[name]) for name, x in zip(names.split(), columns, strict=True)})
 
 
-def _joined_keys(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in column.to_pylist())])
+def _packed(part: int, shards: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Rows (shard, part, keys, values) of distinct ascending keys; each shard owns one range of them."""
+    cuts = np.searchsorted(keys, np.arange(1, shards, dtype=np.uint64) * np.uint64(2**63 // shards))
+    cuts = [0, *cuts.tolist(), len(keys)]
+    return _table([(k, part, _key_bytes(keys[a:b]), _bytes(values[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a])
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(_values(x, kind) for x in column.to_pylist())])
+def _stored_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, ids, learns, words, numbers) for runs of a task's texts of about ``_PART_BYTES`` together.
 
+    ``words`` holds the hash of each different word in order of first use, the
+    end first, and ``numbers`` the place there of every word of the texts.
+    """
+    part = size = 0
+    waiting: list[tuple] = []
+
+    def stored() -> pa.RecordBatch:
+        ids, learns, words = zip(*waiting, strict=True)
+        coded = pa.array(np.concatenate([[_END_WORD], *words])).dictionary_encode()
+        ids, numbers = pa.concat_arrays(ids), np.asarray(coded.indices)[1:]
+        row = [
+            pa.array([(task << 24) + part]), pa.ListArray.from_arrays([0, len(ids)], ids), pa.array([_bytes(np.concatenate(learns))]),
+            pa.array([_bytes(np.asarray(coded.dictionary))]), pa.array([_bytes(numbers)]),
+        ]
+        return pa.RecordBatch.from_arrays(row, ["part", "ids", "learns", "words", "numbers"])
 
-def _lookups(known: pa.Table) -> tuple[Lookup, Lookup]:
-    """The counts that a part was told, and the contexts kept."""
-    told, kept = known.filter(pc.invert(known["kept"])), known.filter(known["kept"])
-    contexts = _joined_keys(kept["keys"])
-    return Lookup(_joined_keys(told["keys"]), _joined(told["counts"], np.int64)), Lookup(contexts, np.ones(len(contexts), np.int64))
+    for batch in batches:
+        for start, stop in pieces(batch.column("text")):
+            run = batch.slice(start, stop - start)
+            task = run.column("task")[0].as_py()
+            waiting.append((run.column("id"), np.asarray(run.column("learns")).astype(np.uint8), tokens(run.column("text"))))
+            size += len(byte_view(run.column("text"))[0])
+            if size > _PART_BYTES:
+                yield stored()
+                waiting.clear()
+                part, size = part + 1, 0
+    if waiting:
+        yield stored()
+
+
+class Told:
+    """What a part was told: the counts of word sequences over all texts, and which contexts are kept.
+
+    Each sequence has a place, and all those that nothing was told of share the last one.
+    """
+
+    def __init__(self, known: pa.Table | None):
+        known = _table([], "part kept keys counts") if known is None else known
+        counts, kept = known.filter(pc.invert(known["kept"])), known.filter(known["kept"])
+        keys = _joined_keys(counts["keys"])
+        order = np.argsort(keys)
+        self.missing = len(keys)
+        self.keys = np.append(keys[order], np.uint64(2**64 - 1))
+        self.counts = np.append(_joined(counts["counts"], np.int64)[order], 0)
+        self.kept = np.zeros(len(self.keys), bool)
+        self.kept[np.searchsorted(self.keys, _joined_keys(kept["keys"]))] = True
+        # Hashes are spread evenly, so their first bits tell about where each one stands.
+        bits = max(1, len(keys).bit_length())
+        self.shift = np.uint64(63 - bits)
+        self.begins = np.searchsorted(self.keys[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        at = self.begins[keys >> self.shift]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        return np.where(self.keys[at] == keys, at, np.int32(self.missing))
+
+    def uses(self, places: np.ndarray, learns: np.ndarray) -> np.ndarray:
+        """A sequence that nothing was told of occurs only here: once if the text is learned from, else never."""
+        return np.where(places < self.missing, self.counts[places], learns)
+
+
+class Followed(NamedTuple):
+    """Words (``at``) after a frequent context: the context's place and count, and the sequence of both with its count."""
+
+    at: np.ndarray
+    context: np.ndarray
+    uses: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+
+class Run:
+    """Consecutive texts of a part, before them an end as before every text."""
+
+    def __init__(self, told: Told, words: np.ndarray, places: np.ndarray, numbers: np.ndarray, learns: np.ndarray):
+        self.told, self.words = told, words[numbers]
+        ends = numbers == 0
+        self.texts = np.cumsum(ends) - ends - 1
+        self.learns = learns[self.texts].astype(np.int64)
+        self.begins = np.append(False, ends[:-1])
+        self.places = places[numbers]
+        self.counts = told.uses(self.places, self.learns)
+
+    def contexts(self, depth: int, ask: bool = False) -> Iterator[Followed]:
+        """The words that follow frequent contexts of each length from 1 to ``depth``.
+
+        A sequence is asked for only if its shorter one is used elsewhere or
+        again; with ``ask``, the longest sequences are just those to ask for.
+        """
+        at, keys, places, counts, missing = np.arange(len(self.words)), self.words, self.places, self.counts, self.told.missing
+        for length in range(1, depth + 1):
+            shorter = np.full(len(self.words), missing, places.dtype)
+            shorter[at] = places
+            some = np.flatnonzero(counts >= LEAST_COUNT)
+            some = some[at[some] + 1 < len(self.words)]
+            if length > 1:
+                # A context of several words reaches back to the end before its text, no further.
+                some = some[~self.begins[at[some] + 1]]
+            if ask and length == depth:
+                some = some[shorter[at[some] + 1] < missing]
+            context, uses, at = places[some], counts[some], at[some] + 1
+            keys = mix(keys[some] * _ODD + self.words[at]) >> _ONE
+            places, counts = np.full(len(at), missing, places.dtype), self.learns[at]
+            if not ask or length < depth:
+                asked = np.flatnonzero(shorter[at] < missing)
+                places[asked] = self.told.places(keys[asked])
+                counts = self.told.uses(places, counts)
+            yield Followed(at, context, uses, keys, counts)
+
+    def chances(self, n_tokens: int, new: float) -> Iterator[tuple[Followed, np.ndarray, np.ndarray]]:
+        """For each length of context, the chances of the words after it: by the shorter suffix, and by the context."""
+        chance = self.unconditional(n_tokens, new)
+        for found in self.contexts(DEPTH):
+            lower, weight = chance[found.at], found.uses**SPREAD
+            own = (found.counts + weight * lower) / (found.uses + weight)
+            chance[found.at] = own
+            yield found, lower, own
+
+    def unconditional(self, n_tokens: int, new: float) -> np.ndarray:
+        """The chance of each word without a context; all words never learned count as one."""
+        return np.where(self.counts > 0, (1 - new) * self.counts / max(1, n_tokens), new)
+
+
+def _runs(rows: pa.Table, told: Told) -> Iterator[tuple[slice, Run]]:
+    """The texts of a part in runs of about ``_RUN_TOKENS``, or of one longer text."""
+    for row in range(len(rows)):
+        words, numbers = (_values(rows[c][row].as_py(), kind) for c, kind in (("words", np.uint64), ("numbers", np.int32)))
+        learns, places = _values(rows["learns"][row].as_py(), np.uint8), told.places(words)
+        borders = np.append(0, np.flatnonzero(numbers == 0) + 1)
+        start = 0
+        while start < len(learns):
+            stop = max(start + 1, int(np.searchsorted(borders, borders[start] + _RUN_TOKENS, side="right")) - 1)
+            run = np.append(np.int32(0), numbers[borders[start] : borders[stop]])
+            yield slice(start, stop), Run(told, words, places, run, learns[start:stop])
+            start = stop
+
+
+def _part(rows: pa.Table) -> int:
+    return rows["part"][0].as_py() if len(rows) else 0
 
 
 def _asks(shards: int, length: int) -> Callable[[pa.Table, pa.Table | None], pa.Table]:
     """Ask for the sequences with contexts of this length, and tell how often the part's learning texts use them."""
 
     def ask(rows: pa.Table, known: pa.Table | None = None) -> pa.Table:
-        part, found, waiting = rows["part"][0].as_py() if len(rows) else 0, [], []
-        told = None if known is None else _lookups(known)[0]
-
-        def flush() -> None:
-            if waiting:
-                keys, learns = (np.concatenate(x) for x in zip(*waiting, strict=True))
-                waiting.clear()
-                keys, which = np.unique(keys, return_inverse=True)
-                uses, all_uses = np.bincount(which, learns, len(keys)), np.bincount(which, minlength=len(keys))
-                # The last bit tells that a text not learned from asks too.
-                found.extend(_packed(part, shards, keys, (2 * uses + (all_uses > uses)).astype(np.uint32)))
-
-        for _, words, texts, learns in _token_runs(rows):
-            if told is None:
-                waiting.append((words, learns))
+        # The last bit of each number tells whether the text is learned from.
+        found = [np.zeros(0, np.uint64)]
+        for _, run in _runs(rows, Told(known)):
+            if length:
+                *_, last = run.contexts(length, ask=True)
+                keys, learns = last.keys, run.learns[last.at]
             else:
-                *_, (_, _, shorter, _), (_, uses, keys, _) = _sequences(words, texts, learns, told, length, length - 1)
-                some = np.flatnonzero(uses >= LEAST_COUNT)
-                # Of a sequence used only once, and only here, the longer one is too.
-                some = some[told.of(shorter[some], 0) > 0]
-                waiting.append((keys[some], learns[some]))
-            if sum(len(x[0]) for x in waiting) > _GATHERED:
-                flush()
-        flush()
-        return _table(found)
+                keys, learns = run.words[1:], run.learns[1:]
+            found.append(keys << _ONE | learns.astype(np.uint64))
+        marked = np.concatenate(found)
+        marked.sort()
+        keys = marked >> _ONE
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        all_uses = np.diff(first, append=len(keys))
+        uses = np.diff(np.append(0, np.cumsum((marked & _ONE).astype(np.int64)))[np.append(first, len(keys))])
+        # The last bit tells that a text not learned from asks too.
+        return _packed(_part(rows), shards, keys[first], (2 * uses + (all_uses > uses)).astype(np.uint32))
 
     return ask
 
 
 def _answer(rows: pa.Table) -> pa.Table:
     """The counts over all parts, for each part that cannot know them; a row of part -1 sums them up."""
-    lists = [np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+    lists = [_keys(x) for x in rows["keys"].to_pylist()]
     keys, which = np.unique(np.concatenate(lists), return_inverse=True)
     asked = _joined(rows["counts"], np.uint32)
     counts = np.bincount(which, asked >> 1, len(keys)).astype(np.int64)
@@ -206,47 +285,33 @@ def _answer(rows: pa.Table) -> pa.Table:
         own = which[a:b][told[which[a:b]]]
         if len(own):
             found.append((part, False, _key_bytes(keys[own]), _bytes(counts[own])))
-    found.append((-1, False, b"", _bytes(np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()], np.int64))))
+    none = _key_bytes(keys[:0])
+    found.append((-1, False, none, _bytes(np.array([counts.sum(), (counts > 0).sum(), (counts == 1).sum()], np.int64))))
     return _table(found, "part kept keys counts")
 
 
-def _chances(sequences: list[tuple[np.ndarray, ...]], n_tokens: int, new: float) -> list[np.ndarray]:
-    """The probability of each word after its context of each length; all words never learned count as one."""
-    counts = sequences[0][3]
-    found = [np.where(counts > 0, (1 - new) * counts / max(1, n_tokens), new)]
-    for _, uses, _, counts in sequences[1:]:
-        weight = np.maximum(uses, 1) ** SPREAD
-        found.append(np.where(uses >= LEAST_COUNT, (counts + weight * found[-1]) / (uses + weight), found[-1]))
-    return found
-
-
 def _gains(shards: int, n_tokens: int, new: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def gain(rows: pa.Table, known: pa.Table) -> pa.Table:
-        """What each context of a part gains there over its shorter suffix, in nats."""
-        told, keys, gains = _lookups(known)[0], np.zeros(0, np.uint64), np.zeros(0)
-        for _, words, texts, learns in _token_runs(rows):
-            sequences = list(_sequences(words, texts, learns, told, DEPTH))
-            lower = _chances(sequences, n_tokens, new)
-            for length in range(1, DEPTH + 1):
-                contexts, uses, _, counts = sequences[length]
-                some = np.flatnonzero(uses >= LEAST_COUNT)
-                p, n = lower[length - 1][some], uses[some]
-                weight = n**SPREAD
+        """What each context of a part gains there over its shorter suffix."""
+        told = Told(known)
+        gains, used = np.zeros(len(told.keys)), np.zeros(len(told.keys), bool)
+        for _, run in _runs(rows, told):
+            for found, lower, _ in run.chances(n_tokens, new):
+                weight = found.uses**SPREAD
                 # Each word is predicted from the other uses of its context, so that a chance meeting gains nothing.
-                own = np.log((np.maximum(counts[some] - 1, 0) + weight * p) / (n - 1 + weight) / p) * learns[some]
-                keys, which = np.unique(np.concatenate([keys, contexts[some]]), return_inverse=True)
-                gains = np.bincount(which, np.concatenate([gains, own]), len(keys)).astype(float)
-        part = rows["part"][0].as_py() if len(rows) else 0
-        return _table(_packed(part, shards, keys, gains))
+                own = np.log((np.maximum(found.counts - 1, 0) + weight * lower) / (found.uses - 1 + weight) / lower)
+                gains += np.bincount(found.context, own * run.learns[found.at], len(gains))
+                used[found.context] = True
+        return _packed(_part(rows), shards, told.keys[used], np.rint(gains[used] * _UNITS).astype(np.int64))
 
     return gain
 
 
 def _keeps(rows: pa.Table) -> pa.Table:
     """The contexts of each part that gain enough over all parts."""
-    lists = [np.cumsum(_values(x, np.uint64), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+    lists = [_keys(x) for x in rows["keys"].to_pylist()]
     keys, which = np.unique(np.concatenate(lists), return_inverse=True)
-    kept = np.bincount(which, _joined(rows["counts"], np.float64), len(keys)) > DIVERGENCE
+    kept = np.bincount(which, _joined(rows["counts"], np.int64), len(keys)) > DIVERGENCE * _UNITS
     found = []
     for part, own in zip(rows["part"].to_pylist(), lists, strict=True):
         own = own[kept[np.searchsorted(keys, own)]]
@@ -255,17 +320,23 @@ def _keeps(rows: pa.Table) -> pa.Table:
     return _table(found, "part kept keys counts")
 
 
-def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the parts: runs of a task's rows with texts of about ``_PART_BYTES`` together."""
-    part = size = 0
-    for batch in batches:
-        for start, stop in pieces(batch.column("text")):
-            run = batch.slice(start, stop - start)
-            size += len(byte_view(run.column("text"))[0])
-            parts = (np.asarray(run.column("task")).astype(np.int64) << 24) + part
-            yield pa.RecordBatch.from_arrays([*run.columns[:3], pa.array(parts)], ["id", "text", "learns", "part"])
-            if size > _PART_BYTES:
-                part, size = part + 1, 0
+def _scores(n_tokens: int, n_words: int, new: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        told, found = Told(known), []
+        for texts, run in _runs(rows, told):
+            best = run.unconditional(n_tokens, new)
+            for contexts, _, chance in run.chances(n_tokens, new):
+                kept = told.kept[contexts.context]
+                best[contexts.at[kept]] = chance[kept]
+            n, of, times = texts.stop - texts.start, run.texts[1:], run.counts[1:]
+            lengths = np.bincount(of, minlength=n)
+            base = np.bincount(of, np.log10(times + 1.0), n) - lengths * np.log10(n_tokens + n_words + 1)
+            found.append((lengths, np.bincount(of, times > 0, n).astype(np.int64), np.full(n, n_tokens), base, np.bincount(of, np.log10(best[1:]), n)))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3 + [np.zeros(0)] * 2
+        ids = pc.list_flatten(rows["ids"])
+        return pa.table([ids, *columns], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return score
 
 
 def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -283,18 +354,19 @@ def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_i
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), flag.alias("learns"),
-        F.spark_partition_id().alias("task"),
+        F.spark_partition_id().cast("long").alias("task"),
     )
     kind = columns.schema["id"].dataType.simpleString()
     # Stored by part, the texts are never shuffled.
-    texts, name = bucketed_table(columns.mapInArrow(_dealt, f"id {kind}, text string, learns boolean, part long"), "part", shards, "scored_texts")
+    stored = columns.mapInArrow(_stored_parts, f"part long, ids array<{kind}>, learns binary, words binary, numbers binary")
+    texts, name = bucketed_table(stored, "part", shards, "scored_texts")
     by_part = texts.groupBy("part")
     known = f"{name}_known"
     path = work_path(spark, "sequence-counts")
 
     def add(rows: DataFrame) -> None:
         """Store what the parts are told, each part in its own bucket."""
-        writer = rows.repartition(shards, "part").write.mode("append").option("compression", "zstd").option("path", path)
+        writer = rows.repartition(shards, "part").write.mode("append").option("path", path)
         writer.bucketBy(shards, "part").saveAsTable(known)
         release_finished(spark)
 
@@ -312,29 +384,9 @@ def score_texts(docs: DataFrame, learns: str | None = None, id_col: str = "doc_i
     for length in range(1, DEPTH + 1):
         add(with_known(_asks(shards, length), _ASKED).groupBy("shard").applyInArrow(_answer, _KNOWN))
     add(with_known(_gains(shards, n_tokens, new), _ASKED).groupBy("shard").applyInArrow(_keeps, _KNOWN))
-
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        told, kept = _lookups(known)
-        found = []
-        for run, words, texts, learns in _token_runs(rows):
-            sequences = list(_sequences(words, texts, learns, told, DEPTH))
-            chances = _chances(sequences, n_tokens, new)
-            best = chances[0]
-            for (contexts, uses, _, _), chance in zip(sequences[1:], chances[1:], strict=True):
-                some = np.flatnonzero(uses >= LEAST_COUNT)
-                some = some[kept.of(contexts[some], 0) > 0]
-                best[some] = chance[some]
-            times, n = sequences[0][3], len(run)
-            lengths = np.bincount(texts, minlength=n)
-            base = np.bincount(texts, np.log10(times + 1.0), n) - lengths * np.log10(n_tokens + n_words + 1)
-            found.append(pa.RecordBatch.from_arrays([
-                run.column("id"), pa.array(lengths), pa.array(np.bincount(texts, times > 0, n).astype(np.int64)),
-                pa.array(np.full(n, n_tokens)), pa.array(base), pa.array(np.bincount(texts, np.log10(best), n)),
-            ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
-        return pa.Table.from_batches(found, None if found else out_schema)
-
-    out_schema = pa.schema([("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    scored = cut_lineage(with_known(score, f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    scored = cut_lineage(with_known(
+        _scores(n_tokens, n_words, new), f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ))
     drop_table(spark, name)
     drop_table(spark, known)
     return scored.withColumnRenamed("id", id_col)
