@@ -45,7 +45,7 @@ _UNITS = 1 << 10
 _END_WORD = np.uint64(1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
-_PART_BYTES, _RUN_TOKENS = 32 << 20, 1 << 18
+_PART_BYTES, _RUN_TOKENS = 16 << 20, 1 << 18
 _ASKED = "shard int, part long, keys binary, counts binary"
 _KNOWN = "part long, kept boolean, keys binary, counts binary"
 
