@@ -130,6 +130,45 @@ def test_base_scores_are_exact_and_the_tree_beats_them(spark, docs, texts):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_tree_scores_match_a_tree_of_word_tuples(spark):
+    """Made-up texts, some not learned from."""
+    draw = random.Random(8)
+    chain = {w: draw.sample(range(40), 3) for w in range(40)}
+
+    def prose(n: int) -> list[str]:
+        words = [draw.randrange(40)]
+        while len(words) < n:
+            words.append(draw.choice(chain[words[-1] % 40]) if draw.random() < 0.8 else draw.randrange(400))
+        return [f"w{x}" for x in words]
+
+    texts = {i: prose(draw.randint(1, 60)) for i in range(250)} | {250: [], 251: ["never", "met"]}
+    learns = {i: i % 5 != 0 and i < 251 for i in texts}
+    ends = {i: ["", *words, ""] for i, words in texts.items()}
+    sequences = lambda i: ((t, n, tuple(ends[i][t - n : t + 1])) for t in range(1, len(ends[i])) for n in range(min(t, 3) + 1))
+    counts = Counter(found for i in texts if learns[i] for *_, found in sequences(i))
+    singles = [n for found, n in counts.items() if len(found) == 1]
+    new = (singles.count(1) + 0.5) / (sum(singles) + singles.count(1) + 1)
+    gains, chances = Counter(), {}
+    for i in texts:
+        for t, n, found in sequences(i):
+            uses = counts[found[:-1]] if n else 0
+            if n == 0:
+                chances[i, t, 0] = (1 - new) * counts[found] / sum(singles) if counts[found] else new
+            elif uses >= suffix_tree_lm.LEAST_COUNT:
+                lower, weight = chances[i, t, n - 1], uses**suffix_tree_lm.SPREAD
+                chances[i, t, n] = (counts[found] + weight * lower) / (uses + weight)
+                if learns[i]:
+                    gains[found[:-1]] += math.log((counts[found] - 1 + weight * lower) / (uses - 1 + weight) / lower)
+    expected = Counter()
+    for i in texts:
+        best = {t: chances[i, t, n] for t, n, found in sequences(i) if n == 0 or (i, t, n) in chances and gains[found[:-1]] > suffix_tree_lm.DIVERGENCE}
+        expected[i] = sum(map(math.log10, best.values()))
+    assert sum(gain > suffix_tree_lm.DIVERGENCE for gain in gains.values()) > 20
+    frame = spark.createDataFrame([(i, " ".join(words), learns[i]) for i, words in texts.items()], "doc_id long, text string, learns boolean")
+    found = {r["doc_id"]: r["score"] for r in suffix_tree_lm.score_texts(frame.repartition(5), "learns").collect()}
+    assert found == pytest.approx(dict(expected))
+
+
 def test_contexts_of_rare_words_count(spark):
     """Made-up texts: a pair of rare words, seen eight times among 300 more frequent words, is learned."""
     draw = random.Random(2)

@@ -30,6 +30,23 @@ def test_groups_match_all_pairs(spark):
     assert found == {i: (len(links.get(i, ())), group[i], group[i] == i) for i in group}
 
 
+def test_trees_with_several_leaves_find_planted_links(spark):
+    """6,000 made-up vectors of one label, a third of them near copies of others."""
+    random = np.random.default_rng(12)
+    base = random.standard_normal((4_000, 16))
+    copies = base[:2_000] + 0.1 * random.standard_normal((2_000, 16))
+    unit = np.concatenate([base, copies])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= vector_dedup.SIMILARITY
+    np.fill_diagonal(linked, False)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    found = dict(vector_dedup.near_equal_vectors(frame).select("vec_id", "n_links").collect())
+    links = linked.sum(axis=1)
+    assert len(unit) > 4 * vector_dedup.LEAF and links.sum() > 2_000
+    assert all(found[i] <= n for i, n in enumerate(links.tolist()))
+    assert sum(found.values()) >= 0.99 * links.sum()
+
+
 def test_top_products_match_a_full_sort(spark):
     random = np.random.default_rng(9)
     vectors = {i: random.integers(-3, 4, 4).astype(float).tolist() for i in range(200)}
