@@ -56,9 +56,12 @@ def test_entity_mentions_brute_force(spark, data_root, folder):
     assert got == dict(_expected_entity_mentions(data_dir))
 
 
-def test_greedy_overlaps_made_up_text(spark):
+@pytest.mark.parametrize("at_once", [100, 1])
+def test_greedy_overlaps_made_up_text(spark, monkeypatch, at_once):
+    from wordloom.operators import gazetteer
     from wordloom.operators.gazetteer import match_phrases
 
+    monkeypatch.setattr(gazetteer, "PHRASES_AT_ONCE", at_once)
     # Made-up text and dictionary for the overlap rules.
     texts = [(1, "New York City is not NewYork; York City, york."), (2, None), (3, "")]
     df = spark.createDataFrame(texts, "doc_id long, body string")
@@ -67,6 +70,8 @@ def test_greedy_overlaps_made_up_text(spark):
     got = [(m.start, m.end, m.phrase) for m in rows[0].matches]
     assert got == brute_mentions(texts[0][1], ["New York", "York City", "New York City", "York"])
     assert rows[1].matches == [] and rows[2].matches == []
+    contained = match_phrases(df.filter("doc_id = 1"), "body", gaz, "contains").first().matches
+    assert [(m.start, m.phrase, m.n) for m in contained] == [(0, "New York", 1), (0, "New York City", 1), (4, "York", 3), (4, "York City", 2)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -1,9 +1,9 @@
 """Dictionary phrase matching over text columns.
 
-A gazetteer is a fixed table of phrases.  Its distinct phrases, after a size
-check, are shipped to every task once as a broadcast value; each task builds
-an Aho-Corasick automaton and scans every text of its partition in one pass,
-whatever the number of phrases.  Spark partitions and shuffles the work; the
+A gazetteer is a table of phrases.  Its distinct phrases are shipped to every
+task once as a broadcast value; each task builds an Aho-Corasick automaton and
+scans every text of its partition in one pass.  A dictionary too large for one
+broadcast is dealt into several, and the texts are scanned once for each.  Spark partitions and shuffles the work; the
 per-text scan is the only Python, batched through Arrow by ``mapInPandas``.
 
 Two modes:
@@ -23,10 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.lookup import fits
+from wordloom.session import cut_lineage
 
-# Phrases up to which the dictionary is shipped to the tasks.
-PHRASE_LIMIT = 5_000_000
+# Phrases that are shipped to the tasks at once, about.
+PHRASES_AT_ONCE = 5_000_000
 
 MATCH_TYPE = "array<struct<start:int,end:int,phrase:string,n:int>>"
 
@@ -48,8 +48,8 @@ def _is_word_char(ch: str) -> bool:
     return ch.isalnum()
 
 
-def find_mentions(text: str, auto) -> list[tuple[int, int, str]]:
-    """Kept mentions (start, end, phrase) of one text, by the greedy rule."""
+def find_candidates(text: str, auto) -> list[tuple[int, int, str, int]]:
+    """Every (start, end, phrase, 1) that no letter or digit touches, overlapping or not."""
     cands = []
     n = len(text)
     for end_idx, phrase in auto.iter(text):
@@ -58,17 +58,20 @@ def find_mentions(text: str, auto) -> list[tuple[int, int, str]]:
             continue
         if end_idx + 1 < n and _is_word_char(text[end_idx + 1]):
             continue
-        cands.append((start, end_idx + 1, phrase))
-    if not cands:
-        return []
-    cands.sort(key=lambda c: (-(c[1] - c[0]), c[0]))
-    taken = bytearray(n)
+        cands.append((start, end_idx + 1, phrase, 1))
+    return cands
+
+
+def without_overlaps(cands: list[tuple[int, int, str, int]]) -> list[tuple[int, int, str, int]]:
+    """The mentions kept by the greedy rule, in order of their start."""
+    taken = bytearray(max((c[1] for c in cands), default=0))
     kept = []
-    for start, end, phrase in cands:
+    for cand in sorted(cands, key=lambda c: (-(c[1] - c[0]), c[0])):
+        start, end = cand[:2]
         if any(taken[start:end]):
             continue
         taken[start:end] = b"\x01" * (end - start)
-        kept.append((start, end, phrase))
+        kept.append(cand)
     kept.sort()
     return kept
 
@@ -79,7 +82,7 @@ def find_contained(text: str, auto) -> list[tuple[int, int, str, int]]:
     for end_idx, phrase in auto.iter(text):
         if phrase not in first:
             first[phrase] = end_idx - len(phrase) + 1
-    return [(s, s + len(p), p, text.count(p)) for p, s in sorted(first.items(), key=lambda x: x[1])]
+    return [(s, s + len(p), p, text.count(p)) for p, s in first.items()]
 
 
 def match_phrases(df: DataFrame, text_col: str, phrases: DataFrame, mode: str = "mentions",
@@ -87,35 +90,44 @@ def match_phrases(df: DataFrame, text_col: str, phrases: DataFrame, mode: str =
     """``out_col`` (array of start, end, phrase, n) for every row of ``df``, beside its other columns.
 
     The text itself does not come back from the scan unless ``keep_text`` is set.
-    ``phrases`` is a table of dictionary phrases; its distinct values are
-    checked against ``PHRASE_LIMIT`` before they are shipped to the tasks.
+    ``phrases`` is a table of dictionary phrases of any size.
     Offsets count Unicode code points from 0; ``end`` is exclusive.
     """
     if mode not in ("mentions", "contains"):
         raise ValueError(f"unknown mode {mode!r}")
     distinct = phrases.select(F.col(phrase_col).alias("p")).filter(F.col("p").isNotNull()).distinct()
-    if not fits(distinct, PHRASE_LIMIT):
-        raise ValueError(f"more than {PHRASE_LIMIT} dictionary phrases; split the dictionary")
-    words = sorted(r.p for r in distinct.collect())
-    spark = df.sparkSession
-    shipped = spark.sparkContext.broadcast(words)
-    schema = (df if keep_text else df.drop(text_col)).schema.simpleString()[len("struct<"):-1]
+    scans = max(1, -(-distinct.count() // PHRASES_AT_ONCE))
+    for scan in range(scans):
+        words = sorted(r.p for r in distinct.filter(F.pmod(F.xxhash64("p"), F.lit(scans)) == scan).collect())
+        last = scan == scans - 1
+        df = _scan(df, text_col, words, mode, out_col, first=scan == 0, last=last, keep_text=keep_text or not last)
+        if not last:
+            # Stored between scans, so that no task holds two parts of the dictionary.
+            df = cut_lineage(df)
+    return df
+
+
+def _scan(df: DataFrame, text_col: str, words: list[str], mode: str, out_col: str, first: bool, last: bool, keep_text: bool) -> DataFrame:
+    """Add the matches of some phrases to those of earlier scans; the last scan settles overlaps and order."""
+    shipped = df.sparkSession.sparkContext.broadcast(words)
+    rest = df if first else df.drop(out_col)
+    schema = (rest if keep_text else rest.drop(text_col)).schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema},{out_col}:{MATCH_TYPE}" if schema else f"{out_col}:{MATCH_TYPE}"
+    find = find_candidates if mode == "mentions" else find_contained
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         auto = _automaton(shipped.value)
         for pdf in batches:
             results = []
-            for text in pdf[text_col]:
-                if text is None or auto is None:
-                    results.append([])
-                elif mode == "mentions":
-                    results.append([(s, e, p, 1) for s, e, p in find_mentions(text, auto)])
-                else:
-                    results.append(find_contained(text, auto))
-            pdf[out_col] = [
-                [{"start": s, "end": e, "phrase": p, "n": k} for s, e, p, k in row] for row in results
-            ]
+            earlier = [()] * len(pdf) if first else pdf.pop(out_col)
+            for text, known in zip(pdf[text_col], earlier, strict=True):
+                found = [(m["start"], m["end"], m["phrase"], m["n"]) for m in known]
+                if text is not None and auto is not None:
+                    found += find(text, auto)
+                if last:
+                    found = without_overlaps(found) if mode == "mentions" else sorted(found)
+                results.append([{"start": s, "end": e, "phrase": p, "n": k} for s, e, p, k in found])
+            pdf[out_col] = results
             yield pdf if keep_text else pdf.drop(columns=text_col)
 
     return df.mapInPandas(scan, out_schema)
