@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from tokenizers import Tokenizer, decoders, models, pre_tokenizers, trainers
 
 import corpus_pipeline
 from wordloom.llm import bpe, source_mixing
@@ -56,17 +55,10 @@ def test_no_text_is_mixed_as_toxic(spark, labelled, monkeypatch):
     assert learned == [{"good": 89, "plain": 10}]
 
 
-def test_tokens_come_with_the_text_they_give_back(spark, tmp_path, monkeypatch):
-    tokenizer = Tokenizer(models.BPE())
-    tokenizer.pre_tokenizer, tokenizer.decoder = pre_tokenizers.ByteLevel(add_prefix_space=False), decoders.ByteLevel()
+def test_tokens_come_with_the_text_they_give_back(spark):
     docs = made_up(spark, [GOOD] * 5 + [PLAIN] * 5)
-    texts = dict(map(tuple, docs.collect()))
-    trainer = trainers.BpeTrainer(vocab_size=300, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), special_tokens=["<|endoftext|>"])
-    tokenizer.train_from_iterator(texts.values(), trainer)
-    tokenizer.save(str(tmp_path / bpe.TOKENIZER_FILE))
-    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
     rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
-    assert {r["doc_id"]: r["text"] for r in rows} == texts
+    assert {r["doc_id"]: r["text"] for r in rows} == dict(map(tuple, docs.collect()))
     assert all(r["tokens"] for r in rows)
 
 
