@@ -49,6 +49,22 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     _same(dedup, spark.read.parquet(f"{flat}/extractions.parquet").select(*jobs.EXTRACTION_COLUMNS).distinct())
 
 
+@pytest.mark.parametrize("job,table", [
+    (jobs.stream_route_counts_hourly, "questions"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_batches_follow_bytes_not_files(spark, small_dir, tmp_path, job, table, monkeypatch):
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(60).repartition(6)
+    rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+
+    def batches(out: str) -> int:
+        job(spark, str(tmp_path), str(tmp_path / out)).count()
+        return len([f for f in (tmp_path / out / "checkpoint" / "commits").iterdir() if f.name.isdigit()])
+
+    assert batches("one") == 1
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    assert batches("many") == 6
+
+
 def test_upserts_write_only_their_rows(spark, tmp_path):
     root, want = str(tmp_path / "t"), {}
     for i in range(store.MERGE_PARTS + 3):

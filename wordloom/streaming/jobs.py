@@ -1,6 +1,6 @@
 """Structured Streaming jobs over stored tables read as streams.
 
-Each job reads a table folder as a file stream (a few files per micro-batch),
+Each job reads a table folder as a file stream (micro-batches of bounded bytes),
 keeps its progress and state in a checkpoint under the shared checkpoint
 folder, and writes to a sink that tolerates replays:
 
@@ -28,7 +28,9 @@ from wordloom.sources.sinks import save_table
 from wordloom.sources.store import append, is_file, merge_distinct, read_current, read_newest, upsert
 from wordloom.sources.tables import read_table, table_path
 
-MAX_FILES_PER_TRIGGER = 1
+# Bytes of stored files in one micro-batch, about.  Every batch opens the whole state and
+# commits once, so their number must follow the data, not the number of files it came in.
+BATCH_BYTES = 1 << 30
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -38,10 +40,10 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def table_stream(spark: SparkSession, path: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
     """The table at ``path`` as a stream, with the schema of its stored files."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(stream_path(spark, path))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(stream_path(spark, path))
 
 
 def run_until_caught_up(query_builder) -> None:
