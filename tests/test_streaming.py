@@ -51,6 +51,7 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
 
 @pytest.mark.parametrize("job,table", [
     (jobs.stream_route_counts_hourly, "questions"),
+    (jobs.stream_subject_first_seen, "extractions"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_batches_follow_bytes_not_files(spark, small_dir, tmp_path, job, table, monkeypatch):
     rows = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(60).repartition(6)
