@@ -53,6 +53,7 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     (jobs.stream_route_counts_hourly, "questions"),
     (jobs.stream_subject_first_seen, "extractions"),
     (jobs.stream_extraction_dedup, "extractions"),
+    (jobs.stream_group_activity_daily, "corpus"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_batches_follow_bytes_not_files(spark, small_dir, tmp_path, job, table, monkeypatch):
     rows = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(60).repartition(6)
