@@ -7,10 +7,15 @@ The index is therefore cut into blocks of messages, longest ones first, and the
 highest weight of each word in each block is stored.  Their sum bounds what any
 message of the block can score.  A question skips every block whose bound is
 below the tenth best score it is sure to reach, so the top ten stay exact.
+
+A task scores many questions with many messages at once, in arrays.  Only the best messages of each question leave the task,
+never a row for each message that a question touches.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,14 +24,18 @@ from wordloom.functions.text import letter_terms
 from wordloom.operators.lookup import small
 from wordloom.operators.numbering import number_rows
 from wordloom.operators.terms import doc_term_counts, idf_expr
-from wordloom.session import work_path
+from wordloom.session import cut_lineage, work_path
 from wordloom.sources.sinks import save_table
 from wordloom.sources.tables import read_table
 from wordloom.sources.wordlists import stop_words_clean
 
 TOP = 10
 # Messages of one block of the index.
-BLOCK_DOCS = 128
+BLOCK_DOCS = 32_768
+# Postings and question words that one task scores together, about.
+TASK_POSTINGS, TASK_WORDS = 2_000_000, 1_000_000
+# Cells (question, message) that a task holds at once, about.
+TASK_CELLS = 2_000_000
 # Scores are rounded to six decimals, so a bound may be that much too low.
 _MARGIN = 2e-6
 
@@ -77,10 +86,57 @@ def _best(scores: DataFrame, top: int) -> DataFrame:
     return scores.withColumn("rank", rank).filter(F.col("rank") <= top)
 
 
-def _scores(words: DataFrame, blocks: DataFrame, postings: DataFrame) -> DataFrame:
-    """(key, doc_id, score) of all messages in the given blocks (key, block) that hold a word of the key."""
-    wanted = words.join(blocks, "key").select("key", "term", "block")
-    found = wanted.join(postings, ["term", "block"]).groupBy("key", "doc_id").agg(F.round(F.sum("weight"), 6).alias("score"))
+def _score_together(top: int):
+    def run(asked: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
+        """The ``top`` messages of each key that reach its bar, among the given postings."""
+        found = [pd.DataFrame({"key": asked["key"][:0], "doc_id": postings["doc_id"][:0], "score": postings["weight"][:0]})]
+        postings = postings.sort_values(["term_id", "weight"], ascending=[True, False])
+        terms, first, count = np.unique(postings["term_id"].to_numpy(), return_index=True, return_counts=True)
+        asked = asked[asked["term_id"].isin(terms)]
+        if asked.empty:
+            return found[0]
+        docs, doc = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)
+        weight = postings["weight"].to_numpy()
+        keys, row = np.unique(asked["key"].to_numpy(), return_inverse=True)
+        order = np.argsort(row, kind="stable")
+        row, term = row[order], np.searchsorted(terms, asked["term_id"].to_numpy()[order])
+        # As many messages as are asked for reach the last of the best weights of any one word.
+        last = np.where(count >= top, weight[np.minimum(first + top - 1, len(weight) - 1)], 0.0)
+        bar = np.zeros(len(keys))
+        np.maximum.at(bar, row, np.maximum(asked["bar"].to_numpy()[order], last[term]))
+        step = max(1, TASK_CELLS // len(docs))
+        for start in range(0, len(keys), step):
+            some = slice(*np.searchsorted(row, [start, start + step]))
+            n = count[term[some]]
+            at = np.arange(n.sum()) + np.repeat(first[term[some]] - np.cumsum(n) + n, n)
+            cells = np.repeat((row[some] - start) * len(docs), n) + doc[at]
+            bars = bar[start:start + step, None] - _MARGIN
+            scores = np.bincount(cells, weight[at], len(bars) * len(docs)).reshape(len(bars), -1)
+            key, at = np.nonzero((scores >= bars) & (scores > 0))
+            score = np.round(scores[key, at], 6)
+            order = np.lexsort((at, -score, key))
+            key, at, score = key[order], at[order], score[order]
+            best = np.arange(len(key)) - np.searchsorted(key, key) < top
+            found.append(pd.DataFrame({"key": keys[start + key[best]], "doc_id": docs[at[best]], "score": score[best]}))
+        return pd.concat(found, ignore_index=True)
+
+    return run
+
+
+def _scores(words: DataFrame, blocks: DataFrame, postings: DataFrame, top: int) -> DataFrame:
+    """(key, doc_id, score): in the given blocks (key, block, bar), all messages that may be among the ``top`` of a key."""
+    term_id, key_type = F.xxhash64("term").alias("term_id"), words.schema["key"].dataType.simpleString()
+    wanted = cut_lineage(words.join(blocks, "key").select("key", term_id, "block", "bar"))
+    # Large blocks are cut by message, and their questions by key, so that a task's share is bounded.
+    asked = wanted.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TASK_WORDS).cast("int").alias("pieces"))
+    held = postings.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TASK_POSTINGS).cast("int").alias("parts"))
+    cuts = F.broadcast(cut_lineage(asked.join(held, "block")))
+    wanted = wanted.join(cuts, "block").select("key", "term_id", "bar", "block", F.pmod(F.xxhash64("key"), "pieces").cast("int").alias("piece"),
+                                               F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    held = postings.join(cuts, "block").select(term_id, "doc_id", "weight", "block", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"),
+                                               F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    share = ["block", "piece", "part"]
+    found = wanted.groupBy(*share).cogroup(held.groupBy(*share)).applyInPandas(_score_together(top), f"key {key_type}, doc_id long, score double")
     return found.filter("score > 0")
 
 
@@ -88,12 +144,15 @@ def search(keys: DataFrame, postings: DataFrame, bounds: DataFrame, path: str, t
     """(key, rank, doc_id, score): the best messages for each key of ``keys`` (key, words)."""
     words = save_table(keys.select("key", F.explode("words").alias("term")), f"{path}/words")
     reach = save_table(words.join(bounds, "term").groupBy("key", "block").agg(F.sum("most").alias("reach")), f"{path}/reach")
-    # The most promising block of each key is scored in full; its tenth best message sets the bar.
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("reach"), "block"))
-    first = reach.withColumn("place", place).filter("place = 1").select("key", "block")
-    bar = _best(_scores(words, first, postings), top).filter(F.col("rank") == top).select("key", F.col("score").alias("bar"))
-    hopeful = reach.join(bar, "key", "left").filter(F.col("bar").isNull() | (F.col("reach") >= F.col("bar") - _MARGIN))
-    return _best(_scores(words, hopeful.select("key", "block"), postings), top).select("key", "rank", "doc_id", "score")
+    # The most promising block of each key is scored first; its tenth best message sets the bar for the others.
+    firsts = reach.groupBy("key").agg(F.min_by("block", F.struct(-F.col("reach"), "block")).alias("block"))
+    begun = _best(_scores(words, firsts.withColumn("bar", F.lit(0.0)), postings, top), top)
+    begun = save_table(begun, f"{path}/begun")
+    bar = begun.filter(F.col("rank") == top).select("key", F.col("score").alias("bar"))
+    others = reach.join(firsts, ["key", "block"], "left_anti").join(bar, "key", "left").fillna(0.0, ["bar"])
+    hopeful = others.filter(F.col("reach") >= F.col("bar") - _MARGIN).select("key", "block", "bar")
+    found = begun.drop("rank").unionByName(_scores(words, hopeful, postings, top))
+    return _best(found, top).select("key", "rank", "doc_id", "score")
 
 
 def message_search_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -104,9 +163,8 @@ def message_search_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or work_path(spark, "search")
     questions = save_table(question_words(read_table(spark, data_dir, "questions"), read_table(spark, data_dir, "stop_list")), f"{root}/questions")
-    keys = questions.select("words").distinct().select(F.sha2(F.array_join("words", " "), 256).alias("key"), "words")
+    keys = save_table(questions.select("words").distinct().withColumn("key", F.monotonically_increasing_id()), f"{root}/keys")
     vocabulary = questions.select(F.explode("words").alias("term")).distinct()
     postings, bounds = build_index(read_table(spark, data_dir, "corpus"), vocabulary, root)
     found = save_table(search(keys, postings, bounds, root), f"{root}/found")
-    asked = questions.select("q_id", F.sha2(F.array_join("words", " "), 256).alias("key"))
-    return asked.join(found, "key").select("q_id", "rank", "doc_id", "score")
+    return questions.join(keys, "words").join(found, "key").select("q_id", "rank", "doc_id", "score")
