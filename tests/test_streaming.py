@@ -54,10 +54,13 @@ def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_path):
     (jobs.stream_subject_first_seen, "extractions"),
     (jobs.stream_extraction_dedup, "extractions"),
     (jobs.stream_group_activity_daily, "corpus"),
+    (jobs.stream_question_answering, "questions"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_batches_follow_bytes_not_files(spark, small_dir, tmp_path, job, table, monkeypatch):
     rows = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(60).repartition(6)
     rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    for name in ("stored_answers", "kg_facts", "kg_axioms"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
 
     def batches(out: str) -> int:
         job(spark, str(tmp_path), str(tmp_path / out)).count()
