@@ -39,3 +39,25 @@ def test_finds_planted_topics_in_several_parts(spark, monkeypatch):
 def test_no_documents(spark):
     model = topics.fit(spark.createDataFrame([], "doc_id long, term_id int, n long"), 3, 2)
     assert model.weights().count() == 0 and model.log_likelihood == 0
+
+
+def test_large_parts_move_few_rows(spark, monkeypatch):
+    """A term's topics are sent to each part that holds it, so parts must not be smaller than a task can take."""
+    sent = spark.sparkContext.accumulator(0)
+    learn = topics._learn
+
+    def counted(columns, scale):
+        run = learn(columns, scale)
+
+        def count(mine, known):
+            sent.add(len(known))
+            return run(mine, known)
+
+        return count
+
+    monkeypatch.setattr(topics, "_learn", counted)
+    # Made-up documents: 150 terms each, of 300 in all.
+    rows = spark.range(10_000).selectExpr("id AS doc_id", "explode(sequence(0, 149)) AS i").selectExpr(
+        "doc_id", "cast((i * 2 + doc_id % 2) AS int) AS term_id", "1L AS n")
+    topics.fit(rows, 2, 1)
+    assert 300 <= sent.value <= 300 * spark.sparkContext.defaultParallelism

@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 from wordloom.session import bucketed_table, cut_lineage, drop_table, release_finished
 
-# Rows of term counts in a part of the documents, which one task handles at a time.
-PART_ROWS = 50_000
+# Rows of term counts in a part of the documents, which one task handles at a time.  Every part
+# takes its terms' topics from the table and sends its gains back, so few large parts move less.
+PART_ROWS = 500_000
+# Fewest rows that are worth a part, while there are cores without one.
+LEAST_ROWS = 50_000
+# Rows whose mixtures are inferred together; their arrays fit into a processor's cache.
+STEP_ROWS = 4_096
 # Steps that infer the mixture of a document in each round.
 MIXTURE_STEPS = 10
 # Counts added to each topic of a document and to each term of a topic.
@@ -52,17 +57,24 @@ def infer(docs: np.ndarray, terms: np.ndarray, n: np.ndarray, weights: np.ndarra
     order = np.argsort(docs, kind="stable")
     docs, terms, n = docs[order], terms[order], n[order]
     first = np.flatnonzero(np.diff(docs, prepend=-1))
-    given = weights[terms]
-    mix = np.full((len(first), weights.shape[1]), 1.0 / weights.shape[1])
-    for _ in range(MIXTURE_STEPS):
-        likely = np.einsum("rk,rk->r", mix[docs], given)
-        mix = mix * np.add.reduceat(given * (n / likely)[:, None], first, axis=0) + TOPIC_PRIOR
-        mix /= mix.sum(axis=1)[:, None]
-    joint = mix[docs] * given
-    likely = joint.sum(axis=1)
-    joint *= (n / likely)[:, None]
+    joint = np.empty((len(n), weights.shape[1]))
+    log_likelihood = 0.0
+    cuts = np.unique(first[np.searchsorted(first, np.arange(0, first[-1] + 1, STEP_ROWS))])
+    for start, end in zip(cuts, [*cuts[1:], len(n)], strict=True):
+        some = slice(start, end)
+        doc, given, count = docs[some] - docs[start], weights[terms[some]], n[some]
+        begins = first[docs[start]:docs[end - 1] + 1] - start
+        mix = np.full((len(begins), weights.shape[1]), 1.0 / weights.shape[1])
+        for _ in range(MIXTURE_STEPS):
+            likely = np.einsum("rk,rk->r", mix[doc], given)
+            mix = mix * np.add.reduceat(given * (count / likely)[:, None], begins, axis=0) + TOPIC_PRIOR
+            mix /= mix.sum(axis=1)[:, None]
+        both = mix[doc] * given
+        likely = both.sum(axis=1)
+        joint[some] = both * (count / likely)[:, None]
+        log_likelihood += float((count * np.log(likely)).sum())
     gained = np.stack([np.bincount(terms, column, len(weights)) for column in joint.T], axis=1)
-    return gained, float((n * np.log(likely)).sum())
+    return gained, log_likelihood
 
 
 def _learn(columns: list[str], scale: np.ndarray):
@@ -84,7 +96,8 @@ def fit(counts: DataFrame, k: int, rounds: int, seed: int = 0) -> Topics:
     counts = cut_lineage(counts.select("doc_id", "term_id", "n"))
     rows, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(rows // PART_ROWS + 1)).alias("part")
+    parts = max(rows // PART_ROWS + 1, min(spark.sparkContext.defaultParallelism, rows // LEAST_ROWS + 1))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part")
     docs, docs_table = bucketed_table(counts.select(part, "doc_id", "term_id", "n"), "part", buckets, "topic_docs")
     needs, needs_table = bucketed_table(docs.select("part", "term_id").distinct(), "term_id", buckets, "topic_needs")
     start = [(F.col("n") * (0.5 + F.pmod(F.xxhash64("term_id", F.lit(t), F.lit(seed)), F.lit(1 << 20)) / (1 << 20)) / k).alias(c)
