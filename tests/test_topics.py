@@ -41,6 +41,15 @@ def test_no_documents(spark):
     assert model.weights().count() == 0 and model.log_likelihood == 0
 
 
+def test_steps_give_what_all_documents_give_at_once(monkeypatch):
+    docs, terms, n = np.array(_documents()).T
+    weights = np.random.default_rng(3).random((90, 4))
+    gained, likelihood = topics.infer(docs, terms, n, weights / weights.sum(axis=0))
+    monkeypatch.setattr(topics, "STEP_ROWS", 100)
+    in_steps = topics.infer(docs, terms, n, weights / weights.sum(axis=0))
+    assert in_steps[0] == pytest.approx(gained) and in_steps[1] == pytest.approx(likelihood)
+
+
 def test_large_parts_move_few_rows(spark, monkeypatch):
     """A term's topics are sent to each part that holds it, so parts must not be smaller than a task can take."""
     sent = spark.sparkContext.accumulator(0)
