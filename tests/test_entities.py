@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.oracle import assert_same
+from wordloom.operators import gazetteer
 from wordloom.plans import entities as en
 
 
@@ -98,3 +99,10 @@ def test_question_answers_are_top_phrases(spark, sf_dir):
     ans = en.entity_question_answering_job(spark, sf_dir)
     assert ans.count() > 0
     assert ans.filter("rank < 1 or rank > 5").count() == 0
+
+
+def test_matches_are_held_for_few_texts_at_once():
+    texts = pd.DataFrame({"doc_id": range(1_000), "body": "made-up text"})
+    frames = list(gazetteer.few_texts(iter([texts, texts[:0], texts[:3]])))
+    assert max(map(len, frames)) <= gazetteer.TEXTS_AT_ONCE
+    assert pd.concat(frames).equals(pd.concat([texts, texts[:3]]))

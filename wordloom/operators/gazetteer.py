@@ -27,6 +27,8 @@ from wordloom.session import cut_lineage
 
 # Phrases that are shipped to the tasks at once, about.
 PHRASES_AT_ONCE = 5_000_000
+# Texts whose matches a task holds as Python objects at once.
+TEXTS_AT_ONCE = 256
 
 MATCH_TYPE = "array<struct<start:int,end:int,phrase:string,n:int>>"
 
@@ -85,6 +87,13 @@ def find_contained(text: str, auto) -> list[tuple[int, int, str, int]]:
     return [(s, s + len(p), p, text.count(p)) for p, s in first.items()]
 
 
+def few_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in frames of at most ``TEXTS_AT_ONCE``."""
+    for pdf in batches:
+        for start in range(0, len(pdf), TEXTS_AT_ONCE):
+            yield pdf.iloc[start:start + TEXTS_AT_ONCE].copy()
+
+
 def match_phrases(df: DataFrame, text_col: str, phrases: DataFrame, mode: str = "mentions",
                   out_col: str = "matches", phrase_col: str = "phrase", keep_text: bool = False) -> DataFrame:
     """``out_col`` (array of start, end, phrase, n) for every row of ``df``, beside its other columns.
@@ -117,7 +126,7 @@ def _scan(df: DataFrame, text_col: str, words: list[str], mode: str, out_col: st
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         auto = _automaton(shipped.value)
-        for pdf in batches:
+        for pdf in few_texts(batches):
             results = []
             earlier = [()] * len(pdf) if first else pdf.pop(out_col)
             for text, known in zip(pdf[text_col], earlier, strict=True):
