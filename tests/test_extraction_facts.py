@@ -116,3 +116,13 @@ def test_data_facts_first_rule_wins(spark):
 def test_every_data_property_rule_fires(spark, sf_dir):
     found = {r[0] for r in ef.data_facts(spark, sf_dir).select("predicate").distinct().collect()}
     assert found == {name for _, name in ef.DATA_PROPERTY_RULES}
+
+
+def test_large_triple_index_is_ranked_in_parts(spark, small_dir, monkeypatch):
+    """The words of many triples are sorted in parts that fit into memory, with the same result."""
+    triples = spark.read.parquet(f"{small_dir}/extractions.parquet")
+    whole = ef.triple_index(triples, 3)
+    monkeypatch.setattr(ef, "PART_TRIPLES", triples.count() // 20)
+    parts = ef.triple_index(triples, 3)
+    assert "REPARTITION_BY_NUM" in parts._jdf.queryExecution().toString()
+    assert sorted(whole.collect()) == sorted(parts.collect())

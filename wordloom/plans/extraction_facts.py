@@ -304,15 +304,23 @@ SELECT q_id, word, CAST(rank AS INTEGER) AS rank, subject, predicate, object, sc
 """
 
 
+# Most triples, about, that one task ranks for all their words; a triple is sorted once for each word.
+PART_TRIPLES = 250_000
+
+
 def triple_index(extractions: DataFrame, k: int = 10) -> DataFrame:
     """(word, rank, subject, predicate, object, score): the first ``k`` triples per word.
 
     Triples are made distinct first; then each letter-run word of the three
     phrases indexes its triple, and only the best ``k`` per word are kept
     (a window group limit), so a word found in most triples still yields
-    ``k`` rows before it meets the questions.
+    ``k`` rows before it meets the questions.  Large tables are dealt into parts
+    whose words can be sorted in memory.
     """
     triples = extractions.groupBy("subject", "predicate", "object").agg(F.max("confidence").alias("score"))
+    parts = extractions.count() // PART_TRIPLES + 1
+    if parts > extractions.sparkSession.sparkContext.defaultParallelism:
+        triples = triples.repartition(parts, "subject", "predicate", "object")
     words = F.array_distinct(F.concat(letter_terms("subject"), letter_terms("predicate"), letter_terms("object")))
     indexed = triples.select("subject", "predicate", "object", "score", F.explode(words).alias("word"))
     order = [F.col("score").desc_nulls_last(), F.col("subject"), F.col("predicate"), F.col("object")]
