@@ -70,3 +70,22 @@ def test_large_parts_move_few_rows(spark, monkeypatch):
         "doc_id", "cast((i * 2 + doc_id % 2) AS int) AS term_id", "1L AS n")
     topics.fit(rows, 2, 1)
     assert 300 <= sent.value <= 300 * spark.sparkContext.defaultParallelism
+
+
+def test_parts_reach_each_round_sorted_and_numbered(spark, monkeypatch):
+    """A part is one row, made once, so that no round has to sort its documents again."""
+    rows = spark.sparkContext.accumulator(0)
+    learn = topics._learn
+
+    def counted(columns, scale):
+        run = learn(columns, scale)
+
+        def count(mine, known):
+            rows.add(len(mine))
+            return run(mine, known)
+
+        return count
+
+    monkeypatch.setattr(topics, "_learn", counted)
+    topics.fit(spark.createDataFrame(_documents(), "doc_id long, term_id int, n long"), 3, 2)
+    assert rows.value == 2
